@@ -9,8 +9,9 @@ Plan shape, per run:
    passes and the trim all read it.
 2. The thresholds of both price methods, computed together over every flat
    by :func:`listinglens.operators.quantiles.exact_quantiles`.
-3. The trim, the city-type scope and the publication-year scope as one
-   ``where`` with literal bounds, pushed into the staged table's scan.
+3. The trim, the city-type scope and the publication-year scope as literal
+   bounds: one ``where`` on the staged table, or, when the inputs are small
+   enough not to stage, filters on each input before the join.
 
 A flat with no advertisement has no unit price, so it counts towards the
 attribute thresholds but never passes the price rule.
@@ -66,9 +67,11 @@ def attach_advertisement(flats: DataFrame, advertisement: DataFrame, how: str =
     return flats.join(distinct_advertisements(advertisement), "id", how)
 
 
-def listing_table(flats: DataFrame, advertisement: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def listing_table(
+    flats: DataFrame, advertisement: DataFrame, columns: Sequence[str] | None = None, how: str = "left"
+) -> DataFrame:
     """One row per flat with its advertisement (NULL where none) and ``price_per_sqm``."""
-    joined = attach_advertisement(flats, advertisement, "left").withColumn("price_per_sqm", unit_price())
+    joined = attach_advertisement(flats, advertisement, how).withColumn("price_per_sqm", unit_price())
     if columns is not None:
         joined = joined.select(*columns)
     return joined
@@ -109,6 +112,9 @@ class ListingCleaner:
             # Re-running the join for each pass is cheaper than writing it out
             # only while the inputs are small.
             staged = estimated_bytes(flats) + estimated_bytes(advertisement) > STAGE_MIN_BYTES
+        self.staged = staged
+        self.flats = flats
+        self.advertisement = advertisement
         self.listings = stage(table, "listings") if staged else table
         self.exact = exact
         self.attribute_rules = tuple(attribute_rules)
@@ -137,14 +143,33 @@ class ListingCleaner:
         """Pass condition of the full trim with ``method`` price bounds."""
         return trim_predicate(self.listings, self.rules(method), self.thresholds())
 
+    def _filtered(self, method: str, type_id: str | None, years: Sequence[int] | None) -> DataFrame:
+        """Trimmed, scoped listings with every filter placed before the join.
+
+        Attribute rules and the type scope filter ``flats``; the year scope
+        filters the advertisements before their copies are dropped, which is
+        exact because copies share every value; the price band follows the
+        join.  Each filter reaches its Parquet scan.
+        """
+        th = self.thresholds()
+        flats = self.flats.where(trim_predicate(self.flats, self.attribute_rules, th) & scope_predicate(type_id, None))
+        ads = self.advertisement.where(scope_predicate(None, years) & F.col("last_price").isNotNull())
+        joined = listing_table(flats, ads, [c for c, _ in CLEAN_COLUMNS], how="inner")
+        return joined.where(trim_predicate(joined, [price_rule(method)], th))
+
     def trimmed(self, method: str) -> DataFrame:
         """Listings passing all five rules, whatever their type or date."""
-        return self.listings.where(self.passes(method))
+        if self.staged:
+            return self.listings.where(self.passes(method))
+        return self._filtered(method, None, None)
 
     def clean(self, method: str, type_id: str | None = CITY_TYPE_ID, years: Sequence[int] | None = REPORT_YEARS) -> DataFrame:
         """Trimmed listings in the report scope, with the cleaned-listing columns."""
-        cond = self.passes(method) & scope_predicate(type_id, years)
-        return self.listings.where(cond).select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS])
+        if self.staged:
+            rows = self.listings.where(self.passes(method) & scope_predicate(type_id, years))
+        else:
+            rows = self._filtered(method, type_id, years)
+        return rows.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS])
 
 
 def clean_listings(
