@@ -356,6 +356,11 @@ def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.peak_months(report)
 
 
+def seasonality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publications and removals per year and calendar month, years kept apart."""
+    return season.seasonality_by_year(_cleaner(spark, data_dir, DISCRETE).clean(DISCRETE))
+
+
 def extreme_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months with the highest and lowest mean price and area, ties kept."""
     report = season.seasonality(_cleaner(spark, data_dir, DISCRETE).clean(DISCRETE))

@@ -178,3 +178,56 @@ def seasonality(clean: DataFrame) -> DataFrame:
     joined = with_share(joined, "sale_ads_amount", "sale_part")
     joined = with_dense_rank(joined, "sale_ads_amount", "sale_rank")
     return cast_columns(joined, REPORT_COLUMNS + (("month", "int"),)).orderBy("month").drop("month")
+
+
+YEARLY_COLUMNS = (
+    ("side", "string"),
+    ("year", "int"),
+    ("month_number", "int"),
+    ("month", "string"),
+    ("ads_amount", "bigint"),
+    ("ads_part", "double"),
+    ("avg_price_per_sqm", "bigint"),
+    ("avg_total_area", "double"),
+)
+
+# Side labels of the per-year view, as in the peak-month finding.
+SIDE_NAMES = (("publication", PUBLICATION), ("removal", REMOVAL))
+
+
+def seasonality_by_year(clean: DataFrame) -> DataFrame:
+    """Publications and removals per year and calendar month, unpooled.
+
+    The seasonality report pools all years, which can hide a trend or a
+    partial year.  This view keeps the year: per side, year and month, the
+    listing count, its share of that side's year, and the exact mean unit
+    price and area.  A removal is dated by its removal time, so it can fall
+    after the publication years; listings still open have no removal row.
+
+    Plan: each listing is emitted once per side and a single aggregation on
+    (side, year, month) combines map-side; the share window then runs over
+    at most 24 rows per year.
+    """
+    removed = removal_time("first_day_exposition", "days_exposition")
+    sides = F.array(
+        F.struct(
+            F.lit(PUBLICATION).alias("side_id"),
+            F.year("first_day_exposition").alias("year"),
+            month_number("first_day_exposition").alias("month_number"),
+        ),
+        F.struct(F.lit(REMOVAL).alias("side_id"), F.year(removed).alias("year"), month_number(removed).alias("month_number")),
+    )
+    rows = clean.select(F.inline(sides), "id", "price_per_sqm", "total_area").where(F.col("month_number").isNotNull())
+    agg = rows.groupBy("side_id", "year", "month_number").agg(
+        F.count("id").alias("ads_amount"),
+        mean_whole("price_per_sqm").alias("avg_price_per_sqm"),
+        mean_2dp("total_area").alias("avg_total_area"),
+    )
+    side_name = None
+    for name, side_id in SIDE_NAMES:
+        cond = F.col("side_id") == F.lit(side_id)
+        side_name = F.when(cond, F.lit(name)) if side_name is None else side_name.when(cond, F.lit(name))
+    out = with_share(agg, "ads_amount", "ads_part", within=["side_id", "year"]).withColumns(
+        {"side": side_name, "month": month_label("month_number")}
+    )
+    return cast_columns(out, YEARLY_COLUMNS).orderBy("side", "year", "month_number")

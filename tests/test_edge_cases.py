@@ -226,3 +226,17 @@ def test_published_counts_give_published_shares_and_ranks(spark):
     df = spark.createDataFrame(rows, "region string, b int, n bigint")
     out = with_share(df, "n", "part", within=["region"]).orderBy("region", "b").collect()
     assert [r.part for r in out] == [0.16, 0.27, 0.20, 0.31, 0.06, 0.12, 0.30, 0.20, 0.31, 0.07]
+
+
+def test_seasonality_by_year_keeps_years_apart(spark):
+    from listinglens.plans.seasonality import seasonality_by_year
+
+    # Removed in the next year, removed in the same month, and still open.
+    clean = _season_input(spark, [("2016-12-20", 20.0), ("2017-03-05", 3.5), ("2017-03-10", None)])
+    rows = [(r.side, r.year, r.month, r.ads_amount, r.ads_part) for r in seasonality_by_year(clean).collect()]
+    assert rows == [
+        ("publication", 2016, "дек", 1, 1.0),
+        ("publication", 2017, "мар", 2, 1.0),
+        ("removal", 2017, "янв", 1, 0.5),
+        ("removal", 2017, "мар", 1, 0.5),
+    ]
