@@ -63,8 +63,16 @@ STAGE_MIN_BYTES = 256 * 1024 * 1024
 
 
 def attach_advertisement(flats: DataFrame, advertisement: DataFrame, how: str = "left") -> DataFrame:
-    """Flats with their advertisement's columns; copies of an advertisement count once."""
-    return flats.join(distinct_advertisements(advertisement), "id", how)
+    """Flats with their advertisement's columns; copies of an advertisement count once.
+
+    The join is a sort-merge join on ``id``.  The de-duplication has already
+    hash-partitioned the advertisements on ``id``, so only ``flats`` is
+    shuffled, and the joined rows come out spread over the shuffle
+    partitions for the percentile passes and the trim.  Broadcasting the
+    advertisements instead would ship a relation as large as the flats to
+    every executor after shuffling it anyway.
+    """
+    return flats.join(distinct_advertisements(advertisement).hint("merge"), "id", how)
 
 
 def listing_table(
