@@ -5,13 +5,17 @@ Plan shape, per run:
 1. ``flats`` left-joined once to the de-duplicated advertisements on ``id``
    (one shuffle of each side, the de-duplication and the join sharing the
    advertisement's partitioning), plus the unit price.  Only the columns the
-   reports use are kept, and the result is staged, because the percentile
-   passes and the trim all read it.
+   reports use are kept, and the result is staged (written once under the
+   checkpoint folder and read back), because the percentile passes and the
+   trim all read it.  The staged scan is split across many tasks, reads only
+   the columns a pass needs and takes the trim as pushed-down filters.  On
+   inputs of a few megabytes this costs about as much as re-running the
+   join per pass; on large inputs it saves a shuffle of both tables per pass.
 2. The thresholds of both price methods, computed together over every flat
    by :func:`listinglens.operators.quantiles.exact_quantiles`.
 3. The trim, the city-type scope and the publication-year scope as literal
-   bounds: one ``where`` on the staged table, or, when the inputs are small
-   enough not to stage, filters on each input before the join.
+   bounds: one ``where`` on the staged table, or, when staging is turned
+   off, filters on each input before the join.
 
 A flat with no advertisement has no unit price, so it counts towards the
 attribute thresholds but never passes the price rule.
@@ -36,7 +40,7 @@ from listinglens.operators.outliers import (
     trim_predicate,
 )
 from listinglens.operators.quantiles import CONTINUOUS, DISCRETE
-from listinglens.session import estimated_bytes, stage
+from listinglens.session import stage
 from listinglens.sources.tables import distinct_advertisements
 
 # Columns of a cleaned listing, in output order.
@@ -58,9 +62,6 @@ CLEAN_COLUMNS = (
 
 PRICE_METHODS = (CONTINUOUS, DISCRETE)
 
-# Inputs above this size (bytes on storage) get their listing table staged.
-STAGE_MIN_BYTES = 256 * 1024 * 1024
-
 
 def attach_advertisement(flats: DataFrame, advertisement: DataFrame, how: str = "left") -> DataFrame:
     """Flats with their advertisement's columns; copies of an advertisement count once.
@@ -99,9 +100,9 @@ class ListingCleaner:
     """Stages the listing table once and trims it with either price method.
 
     ``exact=False`` computes the thresholds with one approximate pass instead
-    of the exact selection, for previews of very large inputs.  ``staged``
-    forces staging on or off; by default inputs larger than
-    ``STAGE_MIN_BYTES`` are staged and smaller ones re-read per pass.
+    of the exact selection, for previews of very large inputs.
+    ``staged=False`` skips staging: every pass then re-runs the join, and the
+    cleaned rows are filtered on each input before the join instead.
     """
 
     def __init__(
@@ -112,14 +113,10 @@ class ListingCleaner:
         exact: bool = True,
         attribute_rules: Sequence[TrimRule] = ATTRIBUTE_RULES,
         methods: Sequence[str] = PRICE_METHODS,
-        staged: bool | None = None,
+        staged: bool = True,
     ):
         cols = [c for c, _ in CLEAN_COLUMNS]
         table = listing_table(flats, advertisement, cols)
-        if staged is None:
-            # Re-running the join for each pass is cheaper than writing it out
-            # only while the inputs are small.
-            staged = estimated_bytes(flats) + estimated_bytes(advertisement) > STAGE_MIN_BYTES
         self.staged = staged
         self.flats = flats
         self.advertisement = advertisement

@@ -57,11 +57,6 @@ def run_folder(spark: SparkSession, name: str) -> str | None:
     return f"{root.rstrip('/')}/listinglens/{name}-{uuid.uuid4().hex}"
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df``, from file sizes; no job is run."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
