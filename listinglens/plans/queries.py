@@ -25,7 +25,7 @@ from listinglens.operators.outliers import (
 )
 from listinglens.operators.quantiles import CONTINUOUS, DISCRETE, discrete_median
 from listinglens.plans import audits, findings, jobs, seasonality as season, time_on_market as tom
-from listinglens.plans.cleaning import ListingCleaner, attach_advertisement, listing_table
+from listinglens.plans.cleaning import CLEAN_COLUMNS, ListingCleaner, attach_advertisement, listing_table
 from listinglens.sources.keys import validate_listing_keys
 from listinglens.sources.tables import ListingTables, distinct_advertisements, table_path
 from listinglens.streaming.reports import SEASONALITY, TIME_ON_MARKET, run_report_stream, single_file_source
@@ -111,6 +111,16 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def join_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flats with their advertisement and their unit price, for flats that have one.
+
+    The unit price is computed on the joined row, so the three relations
+    (flats, advertisements, unit prices) meet in a single join on ``id``.
+    """
+    t = _tables(spark, data_dir)
+    return listing_table(t.flats(), t.advertisement(), [c for c, _ in CLEAN_COLUMNS], how="inner")
+
+
 def filter_city_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flats whose settlement type is the city code, matched exactly."""
     flats = _tables(spark, data_dir).flats()
@@ -288,6 +298,11 @@ def removal_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return season.removal_month_stats(_cleaner(spark, data_dir, DISCRETE).clean(DISCRETE))
 
 
+def removal_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings per removal month number, the open listings as a NULL group."""
+    return season.removal_month_counts(_cleaner(spark, data_dir, DISCRETE).clean(DISCRETE))
+
+
 def month_stats_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publication and removal month statistics aligned on the month."""
     return season.join_month_stats(_cleaner(spark, data_dir, DISCRETE).clean(DISCRETE))

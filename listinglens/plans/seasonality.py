@@ -152,6 +152,16 @@ def removal_month_stats(clean: DataFrame) -> DataFrame:
     return cast_columns(out, REMOVAL_COLUMNS)
 
 
+def removal_month_counts(clean: DataFrame) -> DataFrame:
+    """Listings per removal month number, the listings still open forming a NULL group.
+
+    Grouping on a computed key that can be NULL keeps the open listings as
+    one group of their own instead of dropping them.
+    """
+    counts = with_months(clean).groupBy("month_number_sale").agg(F.count("id").alias("sale_ads_amount"))
+    return cast_columns(counts, (("month_number_sale", "int"), ("sale_ads_amount", "bigint")))
+
+
 def aligned_months(clean: DataFrame) -> DataFrame:
     """Both monthly profiles side by side, for months present on both sides.
 
