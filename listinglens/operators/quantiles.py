@@ -1,36 +1,23 @@
-"""Exact and approximate percentiles that scale to nearly unique columns.
-
-Spark's exact ``percentile``/``percentile_disc`` keep a value-to-count map per
-group and merge it in a single task.  That is fine for rooms or floors, whose
-distinct values are few, but a unit price is nearly unique: its map grows with
-the table and the final merge would pull every distinct price into one task.
-``percentile_approx`` alone is not an option either, because a threshold that
-is off by one rank trims different rows.
-
-:func:`exact_quantiles` returns the exact value at a rank by narrowing a
-bracket around it (after Greenwald and Khanna's quantile summaries, which
-``percentile_approx`` implements):
-
-1. One aggregation gives, per column, the count ``n``, and per percentile a
-   narrow approximate bracket ``[lo, hi]`` around it.
-2. Where a bracket (or a whole small column) holds few distinct values, one
-   job tabulates ``groupBy(value).count()`` inside every bracket and counts the
-   values below it, for all targets at once.  The value at the rank is read
-   off the cumulative counts.  A bracket that misses its rank is widened and
-   retried, so the answer never depends on the approximation error.
-3. Where a bracket is still too large (very large inputs), a refinement pass
-   verifies it exactly and computes a quantile grid inside it, shrinking it by
-   a factor of several hundred before step 2.
-
-Every pass is a map-side-combined aggregation that handles all targets at
-once, and only bounded summaries reach the driver.  Each pass shrinks a
-bracket enough that 10^12 values need about four passes; tables of
-millions of rows need two.
+"""Exact and approximate percentiles of whole columns by repeated range counts.
+
+Spark's exact ``percentile`` keeps every distinct value of a group in one task,
+and ``percentile_approx`` merges one summary per task in one task.  Neither
+suits a nearly unique column of a very large table, such as a unit price.
+
+:func:`exact_quantiles` narrows each percentile down instead.  A pass cuts the
+interval that holds the wanted rank into a few thousand ranges of equal width
+and counts the values of each, with the least and the greatest of them.  The
+running sum of the counts tells which range holds the rank, and that range is
+the next interval.  When its least and greatest value are equal, that is the
+answer.  Every pass is a grouped count that combines map-side, spreads over
+tasks by range, and returns a bounded number of rows, whatever the table's
+size; all percentiles share it.  Values outside the intervals drop out early.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -81,58 +68,37 @@ def interpolate(lo: float, hi: float, weight: float) -> float:
     return lo + weight * (hi - lo)
 
 
+#: Ranges that a pass cuts an interval into.
+RANGES = 4096
+
+
 @dataclass
-class _Target:
+class _Interval:
+    """Values of ``column`` from ``low`` to ``high``, among them rank ``rank``; ``below`` values lie under it."""
+
     column: str
     rank: int
-    n: int
-    # Verified bracket: ``below`` values are < lo and ``inside`` are in [lo, hi];
-    # None stands for an open end.  ``grid`` is a quantile grid of the bracket.
-    lo: Any = None
-    hi: Any = None
-    below: int = 0
-    inside: int = 0
-    grid: list | None = None
-    # Proposed sub-bracket and its expected number of rows.
-    proposal: tuple = (None, None)
-    expected: float = 0.0
-    slack: float = 0.0
-    misses: int = 0
-    value: Any = None
-    done: bool = False
-
-
-def _in_bracket(c: Column, lo: Any, hi: Any) -> Column:
-    cond = c.isNotNull()
-    if lo is not None:
-        cond = cond & (c >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (c <= F.lit(hi))
-    return cond
-
-
-def _propose_from_grid(t: _Target, grid_size: int) -> None:
-    """Sub-bracket of the verified bracket that should hold the rank."""
-    if not t.grid or t.inside <= 0:
-        t.proposal, t.expected = (t.lo, t.hi), float(t.inside)
-        return
-    f = (t.rank - t.below) / t.inside
-    i_lo = math.floor((f - t.slack) * grid_size) - 1
-    i_hi = math.ceil((f + t.slack) * grid_size) + 1
-    lo = t.grid[i_lo] if i_lo >= 0 else t.lo
-    hi = t.grid[i_hi] if i_hi <= grid_size else t.hi
-    t.proposal = (lo, hi)
-    t.expected = min(1.0, (min(i_hi, grid_size) - max(i_lo, 0)) / grid_size + 2 * t.slack) * t.inside
-
-
-def _widen(t: _Target, grid_size: int) -> None:
-    """The proposal missed the rank: fall back to the verified bracket, wider."""
-    t.misses += 1
-    t.slack *= 4
-    _propose_from_grid(t, grid_size)
-
-
-def _tabulation_type(dtype: T.DataType) -> T.DataType:
+    low: Any
+    high: Any
+    below: int
+    count: int
+
+
+def _range_number(value: Column, low: float, high: float) -> Column:
+    """Number of the range that ``value`` lies in; never falls as ``value`` rises.  NaN sorts last."""
+    # An infinite or NaN end stands for the last finite double; halves keep the width finite.
+    low, high = max(low, -sys.float_info.max), sys.float_info.max if math.isnan(high) else min(high, sys.float_info.max)
+    part = (value.cast("double") / 2 - F.lit(low / 2)) / F.lit(high / 2 - low / 2)
+    return (
+        F.when(F.isnan(value.cast("double")), RANGES + 2)
+        .when(part == math.inf, RANGES + 1)
+        .when(part == -math.inf, -1)
+        .otherwise(F.least(F.lit(RANGES), F.greatest(F.lit(0), F.floor(part * RANGES))).cast("int"))
+    )
+
+
+def _common_type(dtype: T.DataType) -> T.DataType:
+    """Types whose values are exact as doubles share one pass; others are counted as they are."""
     exact_as_double = (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType)
     return T.DoubleType() if isinstance(dtype, exact_as_double) else dtype
 
@@ -140,108 +106,53 @@ def _tabulation_type(dtype: T.DataType) -> T.DataType:
 def _python_value(v: Any, dtype: T.DataType) -> Any:
     if v is None:
         return None
-    if isinstance(dtype, T.IntegralType):
-        return int(v)
-    return float(v)
-
-
-def _refine(df: DataFrame, targets: list[_Target], grid: list[float], accuracy: int, grid_size: int, limit: int) -> None:
-    """One pass: verify each proposal exactly and take a quantile grid inside it."""
-    aggs = []
-    for j, t in enumerate(targets):
-        c = F.col(t.column)
-        lo, hi = t.proposal
-        aggs.append((F.count_if(c < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"lt{j}"))
-        aggs.append((F.count_if(c <= F.lit(hi)) if hi is not None else F.lit(t.n)).alias(f"le{j}"))
-        inside = F.when(_in_bracket(c, lo, hi), c)
-        aggs.append(F.approx_count_distinct(inside, 0.05).alias(f"d{j}"))
-        aggs.append(F.percentile_approx(inside, grid, accuracy).alias(f"g{j}"))
-    row = df.agg(*aggs).first()
-    for j, t in enumerate(targets):
-        lt, le = int(row[f"lt{j}"]), int(row[f"le{j}"])
-        lo, hi = t.proposal
-        if not lt < t.rank <= le:
-            _widen(t, grid_size)
-            continue
-        t.lo, t.hi, t.below, t.inside, t.grid = lo, hi, lt, le - lt, row[f"g{j}"]
-        if lo is not None and hi is not None and lo == hi:
-            t.value, t.done = lo, True
-        elif t.inside <= limit or row[f"d{j}"] * 1.25 <= limit:
-            t.proposal, t.expected = (lo, hi), min(float(t.inside), row[f"d{j}"] * 1.25)
-        else:
-            _propose_from_grid(t, grid_size)
+    return int(v) if isinstance(dtype, T.IntegralType) else float(v)
 
 
-def _collect(df: DataFrame, targets: list[_Target], dtype: T.DataType, grid_size: int, limit: int) -> list[_Target]:
-    """One pass: count the values below each proposal and tabulate the values inside it.
-
-    Targets with the same column and proposal share one bracket.  Returns the
-    targets whose bracket turned out too large to tabulate.
-    """
-    brackets: dict[tuple, int] = {}
-    for t in targets:
-        brackets.setdefault((t.column, *t.proposal), len(brackets))
+def _narrow(df: DataFrame, intervals: list[_Interval], dtype: T.DataType) -> None:
+    """One pass: replace each interval by the range of it that holds its rank."""
+    shared: dict[tuple, int] = {}
+    for i in intervals:
+        shared.setdefault((i.column, i.low, i.high), len(shared))
     entries = []
-    for (column, lo, hi), j in brackets.items():
-        c = F.col(column)
-        entries.append(F.when(_in_bracket(c, lo, hi), F.struct(F.lit(j).alias("b"), F.lit(False).alias("below"), c.cast(dtype).alias("v"))))
-        if lo is not None:
-            entries.append(F.when(c < F.lit(lo), F.struct(F.lit(j).alias("b"), F.lit(True).alias("below"), F.lit(None).cast(dtype).alias("v"))))
-    cap = (limit + 2) * len(brackets) + 1
-    rows = (
-        df.select(F.explode(F.array(*entries)).alias("e"))
-        .where(F.col("e").isNotNull())
-        .groupBy(F.col("e.b").alias("b"), F.col("e.below").alias("below"), F.col("e.v").alias("v"))
-        .count()
-        .limit(cap)
+    for (column, low, high), number in shared.items():
+        value = F.col(column)
+        entry = F.struct(F.lit(number).alias("interval"), _range_number(value, float(low), float(high)).alias("range"), value.cast(dtype).alias("value"))
+        inside = value.between(F.lit(low), F.lit(high))
+        entries.append(F.when(inside, entry))
+    counted = (
+        df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
+        .groupBy("e.interval", "e.range")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("e.value").alias("low"), F.max("e.value").alias("high"))
         .collect()
     )
-    if len(rows) >= cap:
-        return list(targets)
-    below: dict[int, int] = {}
-    values: dict[int, list] = {}
-    for r in rows:
-        if r["below"]:
-            below[r["b"]] = below.get(r["b"], 0) + r["count"]
-        else:
-            values.setdefault(r["b"], []).append((r["v"], r["count"]))
-    too_large = []
-    for t in targets:
-        j = brackets[(t.column, *t.proposal)]
-        vals = sorted(values.get(j, []))
-        lt = below.get(j, 0)
-        inside = sum(cnt for _, cnt in vals)
-        if len(vals) > limit:
-            too_large.append(t)
-            continue
-        if not lt < t.rank <= lt + inside:
-            _widen(t, grid_size)
-            continue
-        cum = lt
-        for v, cnt in vals:
-            cum += cnt
-            if cum >= t.rank:
-                t.value, t.done = v, True
+    ranges: dict[int, list] = {}
+    for row in sorted(counted, key=lambda row: (row["interval"], row["range"])):
+        ranges.setdefault(row["interval"], []).append(row)
+    for i in intervals:
+        for row in ranges[shared[i.column, i.low, i.high]]:
+            if i.below + row["n"] >= i.rank:
+                i.low, i.high, i.count = row["low"], row["high"], row["n"]
                 break
-    return too_large
-
-
-def exact_quantiles(
-    df: DataFrame,
-    quantiles: Sequence[Quantile],
-    *,
-    accuracy: int = 10_000,
-    grid_size: int = 1_000,
-    collect_limit: int = 50_000,
-    max_passes: int = 16,
-) -> dict[str, Any]:
-    """Exact percentiles of numeric columns of ``df`` as ``{name: value}``.
+            i.below += row["n"]
 
-    Runs a few small aggregation jobs; at most ``collect_limit`` value counts
-    per target reach the driver.  The result does not depend on row order or
-    partitioning.  Stage or cache ``df`` first if it is expensive to recompute,
-    since each pass scans it.
-    """
+
+def _values_at(df: DataFrame, ranks: dict[tuple[str, int], int], ends: dict[str, Any], share: float) -> dict[tuple[str, int], Any]:
+    """The value at each (column, rank), or one of the same range once that holds at most ``share`` of the column."""
+    dtypes = {f.name: _common_type(f.dataType) for f in df.schema.fields}
+    found = {key: _Interval(*key, *ends[key[0]], 0, n) for key, n in ranks.items()}
+
+    def is_open(key: tuple[str, int]) -> bool:
+        i = found[key]
+        return i.low != i.high and not math.isnan(i.low) and i.count > share * ranks[key]
+
+    while pending := [key for key in found if is_open(key)]:
+        dtype = dtypes[pending[0][0]]
+        _narrow(df, [found[key] for key in pending if dtypes[key[0]] == dtype], dtype)
+    return {key: i.high for key, i in found.items()}
+
+
+def _quantiles(df: DataFrame, quantiles: Sequence[Quantile], share: float) -> dict[str, Any]:
     if not quantiles:
         return {}
     dtypes = {f.name: f.dataType for f in df.schema.fields}
@@ -249,96 +160,44 @@ def exact_quantiles(
     for c in columns:
         if not isinstance(dtypes[c], T.NumericType):
             raise TypeError(f"column {c!r} is not numeric")
-    grid = [i / grid_size for i in range(grid_size + 1)]
-    slack = 3.0 / accuracy
-
-    # Pass 1: counts, distinct estimates and a narrow approximate bracket
-    # around every requested percentile.
-    probes: dict[tuple[str, float], int] = {}
-    for q in quantiles:
-        probes.setdefault((q.column, q.p), len(probes))
-    first = df.agg(
-        *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)],
-        *[
-            F.percentile_approx(F.col(c), [max(p - slack, 0.0), min(p + slack, 1.0)], accuracy).alias(f"b{j}")
-            for (c, p), j in probes.items()
-        ],
-    ).first()
-    passes = 1
-    counts = {c: first[f"n{i}"] for i, c in enumerate(columns)}
-
-    targets: dict[tuple[str, int], _Target] = {}
-    for q in quantiles:
-        n = counts[q.column]
-        if n == 0:
-            continue
-        ranks = [discrete_rank(q.p, n)] if q.method == DISCRETE else list(continuous_position(q.p, n)[:2])
-        for k in ranks:
-            if (q.column, k) in targets:
-                continue
-            t = _Target(column=q.column, rank=k, n=n, inside=n, slack=2.0 / accuracy + 1.0 / grid_size)
-            if n <= collect_limit:
-                # Few values: tabulate the whole column.
-                t.proposal, t.expected = (None, None), float(n)
-            else:
-                # Rows tied inside the bracket collapse into one count each, so
-                # the tabulation is bounded by the distinct values it holds.
-                b = first[f"b{probes[(q.column, q.p)]}"]
-                lo = b[0] if q.p - slack > 0 else None
-                hi = b[1] if q.p + slack < 1 else None
-                t.proposal, t.expected = (lo, hi), (2 * slack + 2.0 / accuracy) * n
-            targets[(q.column, k)] = t
-
-    while True:
-        pending = [t for t in targets.values() if not t.done]
-        if not pending:
-            break
-        if passes >= max_passes:
-            raise RuntimeError("exact percentile selection did not converge; raise max_passes or accuracy")
-        small = [t for t in pending if t.expected <= collect_limit]
-        large = [t for t in pending if t.expected > collect_limit]
-        # Integers up to 32 bits and floats are exact as doubles, so their
-        # targets share one tabulation job; other types get one job each.
-        by_type: dict[str, list[_Target]] = {}
-        for t in small:
-            by_type.setdefault(_tabulation_type(dtypes[t.column]).simpleString(), []).append(t)
-        for group in by_type.values():
-            for t in _collect(df, group, _tabulation_type(dtypes[group[0].column]), grid_size, collect_limit):
-                t.expected = collect_limit + 1.0
-            passes += 1
-        if large:
-            _refine(df, large, grid, accuracy, grid_size, collect_limit)
-            passes += 1
-
-    out: dict[str, Any] = {}
-    for q in quantiles:
-        dtype = dtypes[q.column]
-        n = counts[q.column]
-        if n == 0:
-            out[q.name] = None
-        elif q.method == DISCRETE:
-            out[q.name] = _python_value(targets[(q.column, discrete_rank(q.p, n))].value, dtype)
+    first = df.agg(*[f(F.col(c)).alias(f"{f.__name__}{i}") for i, c in enumerate(columns) for f in (F.count, F.min, F.max)]).first()
+    counts = {c: first[f"count{i}"] for i, c in enumerate(columns)}
+    ends = {c: (first[f"min{i}"], first[f"max{i}"]) for i, c in enumerate(columns)}
+
+    def ranks_of(q: Quantile) -> tuple[int, int, float]:
+        if q.method == DISCRETE:
+            rank = discrete_rank(q.p, counts[q.column])
+            return rank, rank, 0.0
+        return continuous_position(q.p, counts[q.column])
+
+    asked = [q for q in quantiles if counts[q.column]]
+    values = _values_at(df, {(q.column, rank): counts[q.column] for q in asked for rank in ranks_of(q)[:2]}, ends, share)
+    out: dict[str, Any] = {q.name: None for q in quantiles}
+    for q in asked:
+        low, high, weight = ranks_of(q)
+        if q.method == DISCRETE:
+            out[q.name] = _python_value(values[q.column, low], dtypes[q.column])
         else:
-            k1, k2, w = continuous_position(q.p, n)
-            v1 = float(targets[(q.column, k1)].value)
-            v2 = float(targets[(q.column, k2)].value)
-            out[q.name] = interpolate(v1, v2, w)
+            out[q.name] = interpolate(float(values[q.column, low]), float(values[q.column, high]), weight)
     return out
 
 
+def exact_quantiles(df: DataFrame, quantiles: Sequence[Quantile]) -> dict[str, Any]:
+    """Exact percentiles of numeric columns of ``df`` as ``{name: value}``.
+
+    The result does not depend on row order or partitioning.  Stage ``df``
+    first if it is expensive to recompute, since each pass scans it.
+    """
+    return _quantiles(df, quantiles, 0.0)
+
+
 def approx_quantiles(df: DataFrame, quantiles: Sequence[Quantile], *, accuracy: int = 10_000) -> dict[str, Any]:
-    """Approximate discrete percentiles in one aggregation.
+    """Percentiles of numeric columns within ``1 / accuracy`` of the column's rows, in fewer passes.
 
-    Each value is one present in its column, with a rank error of at most about
-    ``n / accuracy``.  ``"cont"`` requests are answered with the discrete value.
+    Each discrete value is one present in its column, at the wanted rank or
+    above it by at most that share of the rows.
     """
-    if not quantiles:
-        return {}
-    dtypes = {f.name: f.dataType for f in df.schema.fields}
-    row = df.agg(
-        *[F.percentile_approx(F.col(q.column), q.p, accuracy).alias(f"q{i}") for i, q in enumerate(quantiles)]
-    ).first()
-    return {q.name: _python_value(row[f"q{i}"], dtypes[q.column]) for i, q in enumerate(quantiles)}
+    return _quantiles(df, quantiles, 1.0 / accuracy)
 
 
 def discrete_median(column: str, p: float = 0.5) -> Column:

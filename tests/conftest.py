@@ -8,14 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from compare import data_root
 from listinglens.session import build_session, ensure_checkpoint_dir
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1; it must be given."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(

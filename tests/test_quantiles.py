@@ -55,22 +55,26 @@ def test_small_columns(spark, n):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_nearly_unique_column_takes_the_bracket_path(spark, partitions):
+def test_nearly_unique_column(spark, partitions):
     rng = random.Random(7)
     values = [rng.lognormvariate(11, 0.6) for _ in range(20_000)] + [None] * 10
     values += values[:500]  # repeated values
-    df = _frame(spark, values, partitions)
-    # A small tabulation limit forces brackets, and a low accuracy forces the
-    # refinement passes and misses that must be widened.
-    for kwargs in ({"collect_limit": 2_000}, {"collect_limit": 300, "accuracy": 200, "grid_size": 50}):
-        got = exact_quantiles(df, SPECS, **kwargs)
-        for q in SPECS:
-            assert got[q.name] == brute(values, q.p, q.method), (q, kwargs)
+    got = exact_quantiles(_frame(spark, values, partitions), SPECS)
+    for q in SPECS:
+        assert got[q.name] == brute(values, q.p, q.method), q
+
+
+def test_outliers_do_not_hide_the_other_values(spark):
+    values = [1.0 + i * 1e-9 for i in range(3000)] + [1e300, -1e300, 5e17, float("inf"), float("-inf")]
+    specs = [q for q in SPECS if q.method == DISCRETE]
+    got = exact_quantiles(_frame(spark, values, 3), specs)
+    for q in specs:
+        assert got[q.name] == brute(values, q.p, q.method), q
 
 
 def test_heavy_ties(spark):
     values = [2.0] * 5000 + [3.0] * 30 + [1.0] * 40 + [float(i) for i in range(100)]
-    got = exact_quantiles(_frame(spark, values, 4), SPECS, collect_limit=50)
+    got = exact_quantiles(_frame(spark, values, 4), SPECS)
     for q in SPECS:
         assert got[q.name] == brute(values, q.p, q.method), q
 
@@ -84,8 +88,8 @@ def test_integer_columns_keep_their_type(spark):
 def test_does_not_depend_on_row_order(spark):
     rng = random.Random(3)
     values = [rng.random() for _ in range(5000)]
-    a = exact_quantiles(_frame(spark, values, 1), SPECS, collect_limit=500)
-    b = exact_quantiles(_frame(spark, list(reversed(values)), 5), SPECS, collect_limit=500)
+    a = exact_quantiles(_frame(spark, values, 1), SPECS)
+    b = exact_quantiles(_frame(spark, list(reversed(values)), 5), SPECS)
     assert a == b
 
 
