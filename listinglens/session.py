@@ -70,3 +70,43 @@ def stage(df: DataFrame, name: str) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class StagingArea:
+    """Tables staged for one piece of work and deleted together when it is done.
+
+    Use it as a context manager around work whose result no longer reads the
+    staged tables.  Only the folder that the area made for itself is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = run_folder(spark, name)
+        self.tables: list[DataFrame] = []
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :func:`stage`, in this area's folder."""
+        if self.folder is None:
+            table = df.persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            path = f"{self.folder}/{len(self.tables)}-{name}"
+            df.write.mode("errorifexists").parquet(path)
+            table = self.spark.read.schema(df.schema).parquet(path)
+        self.tables.append(table)
+        return table
+
+    def close(self) -> None:
+        """Delete the staged tables, or release them where they were persisted."""
+        if self.folder is None:
+            for table in self.tables:
+                table.unpersist()
+        elif self.tables:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.tables = []
+
+    def __enter__(self) -> StagingArea:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.close()
