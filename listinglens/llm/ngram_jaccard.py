@@ -5,10 +5,11 @@ under any order of all tokens.  Sets that share such a prefix token under the
 first order become candidates.  They must share one under every other order too
 before they are compared token by token.  All orders put frequent tokens last.
 
-Documents with equal sets form a class and are compared once.  The members of
-a prefix token are first compared with one of them, the pivot.  Two members that
-are both similar to it belong together already.  Of the other pairs only those are
-compared that the triangle inequality of the Jaccard distance leaves possible.
+Documents with equal sets form a class and are compared once.  Each class is
+first compared with one pivot among those it shares prefix tokens with, which
+joins most near copies.  Of the remaining pairs only those are compared whose
+ends are not connected yet and which the triangle inequality of the Jaccard
+distance leaves possible.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 
 from listinglens.llm.components import connected_components
 from listinglens.llm.word_arrays import ODD, WordArrays, mix, pieces, word_arrays
-from listinglens.session import stage
+from listinglens.session import StagingArea, stage
 
 #: Factors that give each order its own sequence of tokens.
-ORDERS = tuple(np.array([0x9FB21C651E98DF25, 0xA24BAED4963EE407, 0xD1342543DE82EF95], np.uint64))
+ORDERS = tuple(np.array([0x9FB21C651E98DF25, 0xA24BAED4963EE407], np.uint64))
 #: A token in this share of a piece's sets is counted as a frequent one; so many are kept at most.
 FREQUENT_SHARE = 0.004
 MOST_FREQUENT = 1 << 18
@@ -51,16 +52,14 @@ class ShingleSets:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.tokens ^ ODD), dtype=np.uint64)])
         self.ids = mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.sizes.astype(np.uint64)).view(np.int64)
 
-    def prefixes(self, order: np.uint64, percent: int, frequent: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """Numbers of the tokens that lie in their set's prefix under ``order``."""
+    def ranked(self, order: np.uint64, frequent: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all tokens, each set's in the sequence of ``order``, and their places in it."""
         keys = mix(self.tokens * order) >> np.uint64(6)
         if len(frequent):
             at = np.minimum(np.searchsorted(frequent, self.tokens), len(frequent) - 1)
             keys |= np.where(frequent[at] == self.tokens, levels[at], 0).astype(np.uint64) << np.uint64(58)
         ranked = np.lexsort((keys, self.text))
-        place = np.arange(len(ranked)) - self.first[self.text[ranked]]
-        length = self.sizes - -(-self.sizes * percent // 100) + 1
-        return ranked[place < length[self.text[ranked]]]
+        return ranked, np.arange(len(ranked)) - self.first[self.text[ranked]]
 
 
 def frequent_tokens(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +106,9 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
         for batch in pieces(batches):
             sets = ShingleSets(word_arrays(batch.column("text"), lower=True), size)
             _, one_each = np.unique(sets.ids, return_index=True)
-            prefix = sets.prefixes(ORDERS[0], percent, frequent, levels)
+            ranked, place = sets.ranked(ORDERS[0], frequent, levels)
+            length = sets.sizes - -(-sets.sizes * percent // 100) + 1
+            prefix = ranked[place < length[sets.text[ranked]]]
             prefix = prefix[np.isin(sets.text[prefix], one_each)]
             owner = sets.text[prefix]
             yield pa.RecordBatch.from_arrays(
@@ -118,47 +119,55 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
         for batch in pieces(batches):
             sets = ShingleSets(word_arrays(batch.column("text"), lower=True), size)
 
-            def lists(chosen: np.ndarray, sets: ShingleSets = sets) -> pa.Array:
-                chosen = np.sort(chosen)
-                ends = np.searchsorted(sets.text[chosen], np.arange(len(sets.sizes) + 1))
-                return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sets.tokens[chosen].view(np.int64)))
-
-            others = [lists(sets.prefixes(order, percent, frequent, levels)) for order in ORDERS[1:]]
-            columns = [pa.array(sets.ids), lists(np.arange(len(sets.tokens))), *others]
-            yield pa.RecordBatch.from_arrays(columns, ["set_id", "tokens", "second", "third"])
+            # Under the second order, so that a set begins with its second prefix.
+            ranked, _ = sets.ranked(ORDERS[1], frequent, levels)
+            tokens = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(sets.tokens[ranked].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(sets.ids), tokens], ["set_id", "tokens"])
 
     members = stage(rows.mapInArrow(identify, f"doc_id {id_type}, set_id bigint, n bigint"), "shingle-sets")
-    classes = stage(members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least")), "set-classes")
+    classes = stage(members.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("least")), "set-classes")
+
+    # Tokens that lie in the prefixes of several classes, each with one of them as its pivot.
+    by_token = rows.select("text").mapInArrow(spread, "token bigint, set_id bigint, n bigint").repartition("token")
+    pivots = by_token.groupBy("token").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot <> last").drop("last")
+    shared = stage(by_token.join(pivots, "token").distinct(), "shared-tokens")
 
-    # Postings of tokens that more than one class has in its prefix, each with its token's pivot.
-    by_token = rows.select("text").mapInArrow(spread, "token bigint, set_id bigint, n bigint")
-    pivots = by_token.groupBy("token").agg(F.min(F.struct("set_id", "n")).alias("pivot"), F.max("set_id").alias("last")).where("pivot.set_id <> last")
-    shared = stage(by_token.join(pivots, "token").select("token", "set_id", "n", "pivot").distinct(), "shared-tokens")
+    def fits(a: str, b: str) -> Column:
+        return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
-    def fits(a: Column, b: Column) -> Column:
-        return (100 * a >= percent * b) & (100 * b >= percent * a)
+    def prefix(tokens: str) -> Column:
+        return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * F.lit(percent) / 100).cast("int") + F.lit(1))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        """``pairs`` (``a``, ``b``) that pass every filter, with their similarity."""
-        pairs = stage(pairs.distinct(), "pairs")
-        asked = pairs.select("a").union(pairs.select("b")).distinct().join(classes, F.col("a") == F.col("set_id"))
-        wanted = rows.join(asked.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
-        sets = stage(wanted.select("text").mapInArrow(unfold, "set_id bigint, tokens array<bigint>, second array<bigint>, third array<bigint>"), "compared-sets")
-        left = sets.select(F.col("set_id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("tokens", "second", "third")])
-        right = sets.select(F.col("set_id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in ("tokens", "second", "third")])
-        both = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
-        common, total = F.size(F.array_intersect("a_tokens", "b_tokens")), F.size("a_tokens") + F.size("b_tokens")
-        return stage(both.select("a", "b", (common / (total - common)).alias("jaccard"), (100 * common >= percent * (total - common)).alias("linked")), "compared")
-
-    others = shared.where("set_id <> pivot.set_id")
-    first = compare(others.where(fits(F.col("n"), F.col("pivot.n"))).select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b")))
-    known = first.select(F.col("a").alias("set_id"), F.col("b").alias("pivot_id"), "jaccard", "linked")
-    judged = others.withColumn("pivot_id", F.col("pivot.set_id")).join(known, ["set_id", "pivot_id"], "left")
-    judged = judged.select("token", "set_id", "n", "jaccard", F.coalesce("linked", F.lit(False)).alias("linked"))
-    apart = judged.where(~F.col("linked")).select("token", *[F.col(c).alias(f"x_{c}") for c in ("set_id", "n", "jaccard")])
-    possible = F.coalesce(100 * F.abs(F.col("jaccard") - F.col("x_jaccard")) <= 100 - percent + 1e-6, F.lit(True))
-    rest = apart.join(judged, "token").where(fits(F.col("n"), F.col("x_n")) & possible & (F.col("linked") | (F.col("set_id") < F.col("x_set_id"))))
-    second = compare(rest.select(F.least("set_id", "x_set_id").alias("a"), F.greatest("set_id", "x_set_id").alias("b")))
+        """``pairs`` (``a``, ``b``) that also share a prefix token under the second order, with their similarity."""
+        with StagingArea(rows.sparkSession, "compare") as area:
+            pairs = area.stage(pairs, "pairs")
+            asked = pairs.select("a").union(pairs.select("b")).distinct().join(classes, F.col("a") == F.col("set_id"))
+            wanted = rows.join(asked.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
+            sets = area.stage(wanted.select("text").mapInArrow(unfold, "set_id bigint, tokens array<bigint>"), "sets")
+            left, right = (sets.select(F.col("set_id").alias(end), F.col("tokens").alias(f"{end}_tokens")) for end in ("a", "b"))
+            both = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap(prefix("a_tokens"), prefix("b_tokens")))
+            common, total = F.size(F.array_intersect("a_tokens", "b_tokens")), F.size("a_tokens") + F.size("b_tokens")
+            similarity = (common / (total - common)).alias("jaccard")
+            return stage(both.select("a", "b", similarity, (100 * common >= percent * (total - common)).alias("linked")), "compared")
+
+    votes = shared.where("set_id <> pivot").groupBy("set_id", "n", "pivot").count()
+    sizes = classes.select(F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"))
+    chosen = votes.join(sizes, "pivot").where(fits("n", "pivot_n")).groupBy("set_id").agg(F.max(F.struct("count", "pivot")).alias("best"))
+    first = compare(chosen.select(F.col("set_id").alias("a"), F.col("best.pivot").alias("b")))
+
+    joined = connected_components(first.where("linked").select("a", "b")).withColumnRenamed("node", "set_id")
+    judged = first.select(F.col("a").alias("set_id"), F.col("b").alias("compared_with"), "jaccard")
+    placed = shared.drop("pivot").join(joined, "set_id", "left").join(judged, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = stage(placed, "placed-tokens")
+    divided = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
+    left = placed.join(divided, "token")
+    right = left.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
+    impossible = (F.col("compared_with") == F.col("other_compared_with")) & (100 * F.abs(F.col("jaccard") - F.col("other_jaccard")) > 100 - percent + 1e-6)
+    rest = left.join(right, "token").where((F.col("component") < F.col("other_component")) & fits("n", "other_n") & ~F.coalesce(impossible, F.lit(False)))
+    rest = rest.select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct()
+    done = first.select("a", "b").union(first.select("b", "a"))
+    second = compare(rest.join(done, ["a", "b"], "left_anti"))
 
     links = first.union(second).where("linked").select("a", "b")
     ends = [classes.select(F.col("set_id").alias(end), F.col("least").alias(f"least_{end}")) for end in ("a", "b")]
