@@ -165,7 +165,10 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
     right = left.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
     impossible = (F.col("compared_with") == F.col("other_compared_with")) & (100 * F.abs(F.col("jaccard") - F.col("other_jaccard")) > 100 - percent + 1e-6)
     rest = left.join(right, "token").where((F.col("component") < F.col("other_component")) & fits("n", "other_n") & ~F.coalesce(impossible, F.lit(False)))
-    rest = rest.select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct()
+    rest = rest.groupBy(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"), "n", "other_n").count()
+    # One of two prefixes ends first, and its tokens that are not shared are not in the other set at all.
+    beyond = F.greatest(*[F.ceil(F.col(c) * F.lit(percent) / 100) for c in ("n", "other_n")]) - 1
+    rest = rest.where((100 + percent) * (F.col("count") + beyond) >= percent * (F.col("n") + F.col("other_n"))).select("a", "b")
     done = first.select("a", "b").union(first.select("b", "a"))
     second = compare(rest.join(done, ["a", "b"], "left_anti"))
 

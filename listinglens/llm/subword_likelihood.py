@@ -7,7 +7,7 @@ the weights of its pieces come from the training texts.  Words of the training
 texts also run through the lattice as one edge, weighted by their discounted count.
 
 Each distinct word is scored once.  The most frequent words, whose number is
-fixed, are looked up in the tasks that read the texts; all others are joined.
+bounded, are looked up in the tasks that read the texts; all others are joined.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from listinglens.session import stage
 WORD_START = "▁"
 #: Share of a count that whole words give up to the pieces.
 DISCOUNT = 0.5
-#: Words looked up where texts are read.
-FREQUENT = 1 << 16
+#: Words that make up at least this share of the training tokens are looked up where texts are read.
+#: There can be no more of them than its reciprocal, whatever the size of the corpus.
+FREQUENT_SHARE = 1 / (1 << 20)
 
 
 @lru_cache(maxsize=1)
@@ -155,7 +156,7 @@ def score_documents(docs: DataFrame, trains: Column, model_file: str, doc_id: st
     weights = piece_weights(counted, model_file)
     scored = stage(score_words(counted, weights, model_file, max(1, n_tokens), max(1, n_distinct)), "lm-scores")
 
-    top = scored.orderBy(F.col("n").desc(), "hash").limit(FREQUENT).toPandas().sort_values("hash")
+    top = scored.where(F.col("n") >= max(1.0, n_tokens * FREQUENT_SHARE)).toPandas().sort_values("hash")
     known, n, base, score = (top[c].to_numpy() for c in ("hash", "n", "base", "score"))
     end_base = math.log10((ends + 1) / (n_tokens + n_distinct + 1))
     end_score = math.log10((ends + 1) / (n_tokens + 1))
