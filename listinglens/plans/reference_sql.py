@@ -16,13 +16,10 @@ INCLUDE = "-- include: "
 
 
 def reference_sql(name: str) -> str:
-    """The SQL of query ``name`` with its shared fragments spliced in."""
+    """The SQL of query ``name`` with its shared fragments, and theirs, spliced in."""
     lines = []
     for line in (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").splitlines():
-        if line.startswith(INCLUDE):
-            lines.append((SQL_DIR / f"{line[len(INCLUDE):].strip()}.sql").read_text(encoding="utf-8").rstrip())
-        else:
-            lines.append(line)
+        lines.append(reference_sql(line.removeprefix(INCLUDE).strip()).rstrip() if line.startswith(INCLUDE) else line)
     return "\n".join(lines) + "\n"
 
 
