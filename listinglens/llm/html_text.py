@@ -60,7 +60,9 @@ class PageBlocks(HTMLParser):
             return
         if tag not in BLOCKS:
             self.n_tags[self.open[-1]] += 1
-            if tag == "a":
+            if tag == "br":
+                self.handle_data(" ")
+            elif tag == "a":
                 self.in_link = True
                 self.link_tags[self.open[-1]] += 1
             return
