@@ -70,7 +70,7 @@ def mix_sources(
     weights: Sequence[float] = WEIGHTS,
     most: int = 3,
     block: int = 16,
-    shard_words: int = 10_000_000,
+    shard_words: int = 1_000_000,
     seed: int = 0,
     doc_id: str = "doc_id",
     source: str = "source",
