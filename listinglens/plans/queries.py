@@ -129,8 +129,9 @@ def filter_city_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_report_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertisements published in 2015-2018, copies counted once."""
-    ads = distinct_advertisements(_tables(spark, data_dir).advertisement())
-    return ads.where(in_years("first_day_exposition")).select("id", "first_day_exposition", "days_exposition")
+    # Copies are equal in every column, so the years can be chosen first, in the scan.
+    ads = _tables(spark, data_dir).advertisement().where(in_years("first_day_exposition"))
+    return distinct_advertisements(ads).select("id", "first_day_exposition", "days_exposition")
 
 
 def region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
