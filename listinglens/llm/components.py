@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglens.session import stage
+from listinglens.session import StagingArea, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,15 +16,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Kiveris et al., 2014), until each node is linked to its component alone.
     Rounds grow with the logarithm of the graph, and no neighbourhood is collected.
     """
-    links = stage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while before != (state := tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())):
-        before = state
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        joined = large.join(least, "a")
-        small = joined.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least")).distinct()
-        links = stage(small, "links")
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+    with StagingArea(edges.sparkSession, "components") as area:
+        links = area.stage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+        before = None
+        while before != (state := tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())):
+            before = state
+            both = links.union(links.select("b", "a"))
+            least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+            large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+            least = large.groupBy("a").agg(F.min("b").alias("least"))
+            joined = large.join(least, "a")
+            small = joined.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least")).distinct()
+            links = area.stage(small, "links")
+        return stage(links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct()), "components")

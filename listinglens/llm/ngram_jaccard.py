@@ -125,58 +125,59 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
             yield pa.RecordBatch.from_arrays([pa.array(sets.ids), tokens], ["set_id", "tokens"])
 
     members = stage(rows.mapInArrow(identify, f"doc_id {id_type}, set_id bigint, n bigint"), "shingle-sets")
-    classes = stage(members.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("least")), "set-classes")
-
-    # Tokens that lie in the prefixes of several classes, each with one of them as its pivot.
-    by_token = rows.select("text").mapInArrow(spread, "token bigint, set_id bigint, n bigint").repartition("token")
-    pivots = by_token.groupBy("token").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot <> last").drop("last")
-    shared = stage(by_token.join(pivots, "token").distinct(), "shared-tokens")
-
-    def fits(a: str, b: str) -> Column:
-        return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
-
-    def prefix(tokens: str) -> Column:
-        return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * F.lit(percent) / 100).cast("int") + F.lit(1))
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        """``pairs`` (``a``, ``b``) that also share a prefix token under the second order, with their similarity."""
-        with StagingArea(rows.sparkSession, "compare") as area:
-            pairs = area.stage(pairs, "pairs")
-            asked = pairs.select("a").union(pairs.select("b")).distinct().join(classes, F.col("a") == F.col("set_id"))
-            wanted = rows.join(asked.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
-            sets = area.stage(wanted.select("text").mapInArrow(unfold, "set_id bigint, tokens array<bigint>"), "sets")
-            left, right = (sets.select(F.col("set_id").alias(end), F.col("tokens").alias(f"{end}_tokens")) for end in ("a", "b"))
-            both = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap(prefix("a_tokens"), prefix("b_tokens")))
-            common, total = F.size(F.array_intersect("a_tokens", "b_tokens")), F.size("a_tokens") + F.size("b_tokens")
-            similarity = (common / (total - common)).alias("jaccard")
-            return stage(both.select("a", "b", similarity, (100 * common >= percent * (total - common)).alias("linked")), "compared")
-
-    votes = shared.where("set_id <> pivot").groupBy("set_id", "n", "pivot").count()
-    sizes = classes.select(F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"))
-    chosen = votes.join(sizes, "pivot").where(fits("n", "pivot_n")).groupBy("set_id").agg(F.max(F.struct("count", "pivot")).alias("best"))
-    first = compare(chosen.select(F.col("set_id").alias("a"), F.col("best.pivot").alias("b")))
-
-    joined = connected_components(first.where("linked").select("a", "b")).withColumnRenamed("node", "set_id")
-    judged = first.select(F.col("a").alias("set_id"), F.col("b").alias("compared_with"), "jaccard")
-    placed = shared.drop("pivot").join(joined, "set_id", "left").join(judged, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    placed = stage(placed, "placed-tokens")
-    divided = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-    left = placed.join(divided, "token")
-    right = left.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
-    impossible = (F.col("compared_with") == F.col("other_compared_with")) & (100 * F.abs(F.col("jaccard") - F.col("other_jaccard")) > 100 - percent + 1e-6)
-    rest = left.join(right, "token").where((F.col("component") < F.col("other_component")) & fits("n", "other_n") & ~F.coalesce(impossible, F.lit(False)))
-    rest = rest.groupBy(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"), "n", "other_n").count()
-    # One of two prefixes ends first, and its tokens that are not shared are not in the other set at all.
-    beyond = F.greatest(*[F.ceil(F.col(c) * F.lit(percent) / 100) for c in ("n", "other_n")]) - 1
-    rest = rest.where((100 + percent) * (F.col("count") + beyond) >= percent * (F.col("n") + F.col("other_n"))).select("a", "b")
-    done = first.select("a", "b").union(first.select("b", "a"))
-    second = compare(rest.join(done, ["a", "b"], "left_anti"))
-
-    links = first.union(second).where("linked").select("a", "b")
-    ends = [classes.select(F.col("set_id").alias(end), F.col("least").alias(f"least_{end}")) for end in ("a", "b")]
-    edges = links.join(ends[0], "a").join(ends[1], "b").select(F.col("least_a").alias("a"), F.col("least_b").alias("b"))
-    groups = connected_components(edges).select(F.col("node").alias("least"), "component")
-    named = classes.join(groups, "least", "left").select("set_id", F.coalesce("component", "least").alias("component"))
+    with StagingArea(rows.sparkSession, "near-copies") as area:
+        classes = area.stage(members.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("least")), "set-classes")
+
+        # Tokens that lie in the prefixes of several classes, each with one of them as its pivot.
+        by_token = rows.select("text").mapInArrow(spread, "token bigint, set_id bigint, n bigint").repartition("token")
+        pivots = by_token.groupBy("token").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot <> last").drop("last")
+        shared = area.stage(by_token.join(pivots, "token").distinct(), "shared-tokens")
+
+        def fits(a: str, b: str) -> Column:
+            return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
+
+        def prefix(tokens: str) -> Column:
+            return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * F.lit(percent) / 100).cast("int") + F.lit(1))
+
+        def compare(pairs: DataFrame) -> DataFrame:
+            """``pairs`` (``a``, ``b``) that also share a prefix token under the second order, with their similarity."""
+            with StagingArea(rows.sparkSession, "compare") as own:
+                pairs = own.stage(pairs, "pairs")
+                asked = pairs.select("a").union(pairs.select("b")).distinct().join(classes, F.col("a") == F.col("set_id"))
+                wanted = rows.join(asked.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
+                sets = own.stage(wanted.select("text").mapInArrow(unfold, "set_id bigint, tokens array<bigint>"), "sets")
+                left, right = (sets.select(F.col("set_id").alias(end), F.col("tokens").alias(f"{end}_tokens")) for end in ("a", "b"))
+                both = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap(prefix("a_tokens"), prefix("b_tokens")))
+                common, total = F.size(F.array_intersect("a_tokens", "b_tokens")), F.size("a_tokens") + F.size("b_tokens")
+                similarity = (common / (total - common)).alias("jaccard")
+                return area.stage(both.select("a", "b", similarity, (100 * common >= percent * (total - common)).alias("linked")), "compared")
+
+        votes = shared.where("set_id <> pivot").groupBy("set_id", "n", "pivot").count()
+        sizes = classes.select(F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"))
+        chosen = votes.join(sizes, "pivot").where(fits("n", "pivot_n")).groupBy("set_id").agg(F.max(F.struct("count", "pivot")).alias("best"))
+        first = compare(chosen.select(F.col("set_id").alias("a"), F.col("best.pivot").alias("b")))
+
+        joined = connected_components(first.where("linked").select("a", "b")).withColumnRenamed("node", "set_id")
+        judged = first.select(F.col("a").alias("set_id"), F.col("b").alias("compared_with"), "jaccard")
+        placed = shared.drop("pivot").join(joined, "set_id", "left").join(judged, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        placed = area.stage(placed, "placed-tokens")
+        divided = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
+        left = placed.join(divided, "token")
+        right = left.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
+        impossible = (F.col("compared_with") == F.col("other_compared_with")) & (100 * F.abs(F.col("jaccard") - F.col("other_jaccard")) > 100 - percent + 1e-6)
+        rest = left.join(right, "token").where((F.col("component") < F.col("other_component")) & fits("n", "other_n") & ~F.coalesce(impossible, F.lit(False)))
+        rest = rest.groupBy(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"), "n", "other_n").count()
+        # One of two prefixes ends first, and its tokens that are not shared are not in the other set at all.
+        beyond = F.greatest(*[F.ceil(F.col(c) * F.lit(percent) / 100) for c in ("n", "other_n")]) - 1
+        rest = rest.where((100 + percent) * (F.col("count") + beyond) >= percent * (F.col("n") + F.col("other_n"))).select("a", "b")
+        done = first.select("a", "b").union(first.select("b", "a"))
+        second = compare(rest.join(done, ["a", "b"], "left_anti"))
+
+        links = first.union(second).where("linked").select("a", "b")
+        ends = [classes.select(F.col("set_id").alias(end), F.col("least").alias(f"least_{end}")) for end in ("a", "b")]
+        edges = links.join(ends[0], "a").join(ends[1], "b").select(F.col("least_a").alias("a"), F.col("least_b").alias("b"))
+        groups = connected_components(edges).select(F.col("node").alias("least"), "component")
+        named = stage(classes.join(groups, "least", "left").select("set_id", F.coalesce("component", "least").alias("component")), "set-groups")
     return members.join(named, "set_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
     )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.llm.word_arrays import ODD, WordArrays, pieces, word_arrays
-from listinglens.session import stage
+from listinglens.session import StagingArea, stage
 
 #: Words of the runs that minimisers are chosen from.
 RUN = 8
@@ -75,10 +75,11 @@ def signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
-def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
+def repeated_ranges(docs: DataFrame, window: int, area: StagingArea) -> DataFrame:
     """Ranges of words covered by repeated windows: ``row``, ``first`` and ``after`` (word numbers from 0).
 
     ``docs`` has ``row``, a long that tells different texts apart, and ``text``.
+    The result reads tables staged in ``area``.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +88,8 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([signed(s.minimiser), batch.column("row").take(pa.array(s.text)), pa.array(s.places)], ["minimiser", "row", "n"])
 
     found = docs.mapInArrow(find, "minimiser bigint, row bigint, n bigint").groupBy("minimiser", "row").agg(F.sum("n").alias("n"))
-    found = stage(found, "minimisers")
-    shared = stage(found.groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1"), "shared-minimisers")
+    found = area.stage(found, "minimisers")
+    shared = area.stage(found.groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1"), "shared-minimisers")
     buckets = 1 + int(shared.agg(F.sum("n")).first()[0] or 0) // BUCKET_STRINGS
     parts = (F.col("n") / BUCKET_STRINGS).cast("long") + 1
     wanted = found.select("minimiser", "row").join(shared.select("minimiser", parts.alias("parts")), "minimiser")
@@ -156,7 +157,7 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
         )
 
     ranges = packed.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(count, "row bigint, first bigint, after bigint, one bigint, other bigint")
-    ranges = stage(ranges, "repeated-ranges")
+    ranges = area.stage(ranges, "repeated-ranges")
     across = ranges.where("one IS NOT NULL")
     twice = across.groupBy("one", "other").count().where("count > 1").drop("count")
     return ranges.where("one IS NULL").select("row", "first", "after").unionByName(across.join(twice, ["one", "other"]).select("row", "first", "after"))
@@ -172,7 +173,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, doc_id: str = "doc_id", te
     """
     key = F.xxhash64(F.col(doc_id), F.col(text))
     texts = docs.select(key.alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    ranges = repeated_ranges(texts, window).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", "after"))).alias("_ranges"))
+    with StagingArea(docs.sparkSession, "repeats") as area:
+        ranges = repeated_ranges(texts, window, area).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", "after"))).alias("_ranges"))
+        ranges = stage(ranges, "ranges-by-row")
     joined = docs.withColumn("_row", key).join(ranges.withColumnRenamed("row", "_row"), "_row", "left")
     without = F.arrow_udf(cut, "n_words bigint, n_removed bigint, kept string")
     return joined.withColumn("dedup", without(F.col(text), F.col("_ranges"))).drop("_row", "_ranges")
