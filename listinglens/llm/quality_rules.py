@@ -109,22 +109,20 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "tex
     Every row is judged by itself, so repeated rows get equal verdicts.  NULL
     and empty texts have zero words and fail.  An existing column ``quality`` is replaced.
     """
-    measured = docs.withColumn("quality", measures(F.col(text)))
-    m = F.col("quality")
-    flat = F.struct(
-        *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_stop_words")],
-        m["lines"]["all"].cast("long").alias("n_lines"),
-        (m["lines"]["all"] - m["lines"]["distinct"]).cast("long").alias("n_dup_lines"),
-    )
+
+    def flat(m: Column) -> Column:
+        repeated = (m["lines"]["all"] - m["lines"]["distinct"]).cast("long")
+        lines = [m["lines"]["all"].cast("long").alias("n_lines"), repeated.alias("n_dup_lines")]
+        return F.struct(*[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_stop_words")], *lines)
 
     def judged(q: Column) -> Column:
-        return F.struct(
-            *[q[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-            F.filter(F.array(*[F.when(~passes(rule, q), F.lit(rule.name)) for rule in rules]), lambda name: name.isNotNull()).alias("failed"),
-        )
+        failed = F.array_compact(F.array(*[F.when(~passes(rule, q), F.lit(rule.name)) for rule in rules]))
+        counts = [q[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+        return let(failed, lambda names: F.struct(*counts, names.alias("failed"), (F.size(names) == 0).alias("kept")))
 
-    verdict = let(flat, judged)
-    return measured.withColumn("quality", verdict).withColumn("quality", F.col("quality").withField("kept", F.size("quality.failed") == 0))
+    # One expression that names the text's measures once: Spark copies it into a filter on
+    # the verdict, and every further mention would measure the text again there.
+    return docs.withColumn("quality", let(let(measures(F.col(text)), flat), judged))
 
 
 def passes(rule: Rule, counts: Column) -> Column:

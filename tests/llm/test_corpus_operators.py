@@ -105,6 +105,11 @@ def test_quality_counts(docs):
         assert len(w) >= 50 or not q["kept"]
 
 
+def test_filter_on_the_verdict_measures_each_text_once(docs):
+    plan = apply_rules(docs).where("quality.kept").select("doc_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64") == 1
+
+
 def test_mix_meets_targets_and_is_repeatable(docs):
     size = F.size(F.split(F.coalesce("text", F.lit("")), " "))
     first, second = (sorted(map(tuple, mix_sources(docs, size).collect()), key=repr) for _ in range(2))
