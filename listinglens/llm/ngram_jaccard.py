@@ -6,8 +6,8 @@ first order become candidates.  They must share one under every other order too
 before they are compared token by token.  All orders put frequent tokens last.
 
 Documents with equal sets form a class and are compared once.  Each class is
-first compared with one pivot among those it shares prefix tokens with, which
-joins most near copies.  Of the remaining pairs only those are compared whose
+first compared with one pivot a turn among those it shares prefix tokens with,
+which joins most near copies.  Of the remaining pairs only those are compared whose
 ends are not connected yet and which the triangle inequality of the Jaccard
 distance leaves possible.
 """
@@ -30,6 +30,8 @@ ORDERS = tuple(np.array([0x9FB21C651E98DF25, 0xA24BAED4963EE407], np.uint64))
 #: A token in this share of a piece's sets is counted as a frequent one; so many are kept at most.
 FREQUENT_SHARE = 0.004
 MOST_FREQUENT = 1 << 18
+#: Turns with new pivots go on while this share of their comparisons finds a link; the remaining pairs are compared one by one.
+LEAST_GAIN = 1 / 200
 
 
 class ShingleSets:
@@ -152,15 +154,36 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
                 similarity = (common / (total - common)).alias("jaccard")
                 return area.stage(both.select("a", "b", similarity, (100 * common >= percent * (total - common)).alias("linked")), "compared")
 
-        votes = shared.where("set_id <> pivot").groupBy("set_id", "n", "pivot").count()
+        def most_shared(votes: DataFrame) -> DataFrame:
+            """Each class with the pivot that it shares most tokens with; ``votes`` has a row per shared token."""
+            best = votes.groupBy("set_id", "pivot").count().groupBy("set_id").agg(F.max(F.struct("count", "pivot")).alias("best"))
+            return best.select(F.col("set_id").alias("a"), F.col("best.pivot").alias("b"))
+
+        def place(links: DataFrame) -> DataFrame:
+            """The shared tokens with the component that each class belongs to by ``links``."""
+            joined = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_id")
+            placed = shared.drop("pivot").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+            return area.stage(placed, "placed-tokens")
+
         sizes = classes.select(F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"))
-        chosen = votes.join(sizes, "pivot").where(fits("n", "pivot_n")).groupBy("set_id").agg(F.max(F.struct("count", "pivot")).alias("best"))
-        first = compare(chosen.select(F.col("set_id").alias("a"), F.col("best.pivot").alias("b")))
+        first = compare(most_shared(shared.where("set_id <> pivot").join(sizes, "pivot").where(fits("n", "pivot_n"))))
+        compared, placed = first, place(first.where("linked"))
+
+        # Another pivot a turn joins most of a large group whose members are not all similar to each other.
+        turn, is_worth_it = 0, True
+        while is_worth_it:
+            turn += 1
+            drawn = F.min_by(F.struct("set_id", "n", "component"), F.xxhash64(F.lit(turn), "set_id")).alias("drawn")
+            pivots = placed.groupBy("token").agg(drawn, F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+            pivots = pivots.select("token", F.col("drawn.set_id").alias("pivot"), F.col("drawn.n").alias("pivot_n"), F.col("drawn.component").alias("pivot_component"))
+            tried = compare(most_shared(placed.join(pivots, "token").where((F.col("component") != F.col("pivot_component")) & fits("n", "pivot_n"))))
+            n_tried, n_linked = tried.agg(F.count(F.lit(1)), F.count_if("linked")).first()
+            compared, is_worth_it = compared.union(tried), n_linked > LEAST_GAIN * n_tried
+            if n_linked:
+                placed = place(compared.where("linked"))
 
-        joined = connected_components(first.where("linked").select("a", "b")).withColumnRenamed("node", "set_id")
         judged = first.select(F.col("a").alias("set_id"), F.col("b").alias("compared_with"), "jaccard")
-        placed = shared.drop("pivot").join(joined, "set_id", "left").join(judged, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        placed = area.stage(placed, "placed-tokens")
+        placed = placed.join(judged, "set_id", "left")
         divided = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
         left = placed.join(divided, "token")
         right = left.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
@@ -170,10 +193,10 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
         # One of two prefixes ends first, and its tokens that are not shared are not in the other set at all.
         beyond = F.greatest(*[F.ceil(F.col(c) * F.lit(percent) / 100) for c in ("n", "other_n")]) - 1
         rest = rest.where((100 + percent) * (F.col("count") + beyond) >= percent * (F.col("n") + F.col("other_n"))).select("a", "b")
-        done = first.select("a", "b").union(first.select("b", "a"))
-        second = compare(rest.join(done, ["a", "b"], "left_anti"))
+        done = compared.select("a", "b").union(compared.select("b", "a"))
+        last = compare(rest.join(done, ["a", "b"], "left_anti"))
 
-        links = first.union(second).where("linked").select("a", "b")
+        links = compared.union(last).where("linked").select("a", "b")
         ends = [classes.select(F.col("set_id").alias(end), F.col("least").alias(f"least_{end}")) for end in ("a", "b")]
         edges = links.join(ends[0], "a").join(ends[1], "b").select(F.col("least_a").alias("a"), F.col("least_b").alias("b"))
         groups = connected_components(edges).select(F.col("node").alias("least"), "component")
