@@ -3,8 +3,9 @@
 A host's share of bad pages is estimated from labelled pages by empirical
 Bayes: each host is shrunk towards its registered domain, each domain towards
 its suffix and each suffix towards the overall share, through beta-binomial
-priors whose strength is fitted to the spread found at that level.  A host is
-blocked when even the lower bound of its estimated share exceeds the limit.
+priors whose strength is fitted to the spread found at that level.  A host
+without labelled pages takes over what is known of the places above it.  A host
+is blocked when even the lower bound of its estimated share exceeds the limit.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.llm.columns import let, lower_ascii
+from listinglens.session import stage
 
 
 @dataclass(frozen=True)
@@ -80,43 +82,74 @@ def prior_strength(groups: DataFrame) -> Column:
     return F.coalesce(F.greatest(F.lit(WEAKEST), F.least(F.lit(STRONGEST), strength)), F.lit(STRONGEST))
 
 
+def suffix_of(host: Column) -> Column:
+    """The last label of a host."""
+    return F.regexp_extract(host, r"([^.]*)$", 1)
+
+
+def domain_of(host: Column) -> Column:
+    """The registered domain of a host: its last two labels."""
+    return F.regexp_extract(host, r"([^.]*\.?[^.]*)$", 1)
+
+
 def host_reputation(outcomes: DataFrame, z: float = 3.0) -> DataFrame:
-    """One row per labelled host: ``host``, ``n``, ``bad``, ``bad_share`` and its lower bound ``bad_share_low``.
+    """Estimated shares of bad pages: ``level``, ``place``, ``n``, ``bad``, ``bad_share`` and its lower bound ``bad_share_low``.
+
+    Rows of the level ``host`` describe the labelled hosts.  Those of the levels
+    ``domain``, ``suffix`` and ``overall`` (one row, with an empty ``place``) hold
+    what is expected of a host there that has no labelled pages.
 
     ``outcomes`` has ``host`` and a boolean ``is_bad``; rows with NULL in either
     are left out.  ``z`` is the distance of the bound in standard deviations.
-    Only one row with four numbers reaches the driver.
+    Only three rows of a few numbers reach the driver.
     """
-    label = F.regexp_extract("host", r"([^.]*)$", 1)
-    domain = F.regexp_extract("host", r"([^.]*\.?[^.]*)$", 1)
-    hosts = (
+    counted = (
         outcomes.where(F.col("host").isNotNull() & F.col("is_bad").isNotNull())
         .groupBy("host")
         .agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(F.col("is_bad").cast("double")).alias("bad"))
-        .withColumns({"suffix": label, "domain": domain})
     )
+    hosts = stage(counted.withColumns({"suffix": suffix_of(F.col("host")), "domain": domain_of(F.col("host"))}), "host-labels")
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
 
-    overall = suffixes.agg(prior_strength(suffixes).alias("strength"), (F.sum("bad") / F.sum("n")).alias("share")).first()
+    overall = suffixes.agg(prior_strength(suffixes).alias("strength"), (F.sum("bad") / F.sum("n")).alias("share"), *sums).first()
     by_domain = domains.agg(prior_strength(domains).alias("strength")).first()["strength"]
     by_host = hosts.agg(prior_strength(hosts).alias("strength")).first()["strength"]
 
     def shrunk(prior: Column, strength: float) -> Column:
         return (F.col("bad") + prior * strength) / (F.col("n") + strength)
 
-    suffix_share = suffixes.select("suffix", shrunk(F.lit(overall["share"] or 0.0), overall["strength"]).alias("suffix_share"))
-    domain_share = domains.join(suffix_share, "suffix").select("domain", shrunk(F.col("suffix_share"), by_domain).alias("domain_share"))
-    share = shrunk(F.col("domain_share"), by_host)
-    deviation = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("n") + by_host + 1))
+    def level(name: str, rows: DataFrame, place: Column, own_pages: Column) -> DataFrame:
+        """``rows`` with the bound for a host that has ``own_pages`` labelled pages."""
+        deviation = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (own_pages + by_host + 1))
+        low = F.greatest(F.lit(0.0), F.col("bad_share") - z * deviation)
+        return rows.select(F.lit(name).alias("level"), place.alias("place"), "n", "bad", "bad_share", F.when(F.col("bad_share").isNotNull(), low).alias("bad_share_low"))
+
+    every = outcomes.sparkSession.range(1).select(*[F.lit(overall[c]).cast("double").alias(c) for c in ("n", "bad")], F.lit(overall["share"]).cast("double").alias("bad_share"))
+    by_suffix = suffixes.withColumn("bad_share", shrunk(F.lit(overall["share"] or 0.0), overall["strength"]))
+    of_suffix = by_suffix.select("suffix", F.col("bad_share").alias("prior"))
+    of_domains = domains.join(of_suffix, "suffix").withColumn("bad_share", shrunk(F.col("prior"), by_domain))
+    of_hosts = hosts.join(of_domains.select("domain", F.col("bad_share").alias("prior")), "domain").withColumn("bad_share", shrunk(F.col("prior"), by_host))
     return (
-        hosts.join(domain_share, "domain")
-        .select("host", "n", "bad", share.alias("bad_share"))
-        .withColumn("bad_share_low", F.greatest(F.lit(0.0), F.col("bad_share") - z * deviation))
+        level("host", of_hosts, F.col("host"), F.col("n"))
+        .union(level("domain", of_domains, F.col("domain"), F.lit(0)))
+        .union(level("suffix", by_suffix, F.col("suffix"), F.lit(0)))
+        .union(level("overall", every, F.lit(""), F.lit(0)))
     )
 
 
+def expected_of(hosts: DataFrame, reputation: DataFrame) -> DataFrame:
+    """``hosts`` (``host``) with ``bad_share`` and ``bad_share_low`` of the narrowest place in ``reputation`` that holds each."""
+    places = {"host": F.col("host"), "domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}
+    for level, place in places.items():
+        known = reputation.where(F.col("level") == level).select(F.col("place").alias(f"{level}_place"), F.struct("bad_share", "bad_share_low").alias(f"by_{level}"))
+        hosts = hosts.join(known, place == F.col(f"{level}_place"), "left")
+    overall = reputation.where("level = 'overall'").select(F.struct("bad_share", "bad_share_low").alias("by_overall"))
+    found = hosts.join(F.broadcast(overall), F.lit(True), "left").withColumn("found", F.coalesce("by_host", "by_domain", "by_suffix", "by_overall"))
+    return found.select("host", "found.bad_share", "found.bad_share_low")
+
+
 def judge_urls(
     pages: DataFrame,
     reputation: DataFrame,
@@ -127,12 +160,15 @@ def judge_urls(
     """``pages`` with a struct column ``judged``: ``host``, ``path``, ``rule``, ``verdict``, ``bad_share``, ``bad_share_low``.
 
     A page that no rule covers is blocked where its host's ``bad_share_low``
-    exceeds ``limit``; hosts without labelled pages are allowed.  Repeated rows
-    get equal verdicts, and an existing column ``judged`` is replaced.
+    exceeds ``limit``.  A host without labelled pages has the estimate of its
+    registered domain, else of its suffix, else of all pages; without any labels
+    every such page is allowed.  Repeated rows get equal verdicts, and an existing
+    column ``judged`` is replaced.
     """
     parts = F.struct(host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     located = pages.withColumn("judged", let(parts, lambda p: p.withField("rule", matching_rule(p["host"], p["path"], rules))))
-    known = reputation.select(F.struct("host", "bad_share", "bad_share_low").alias("_reputation"))
+    expected = expected_of(located.select("judged.host").distinct(), reputation)
+    known = expected.select(F.struct("host", "bad_share", "bad_share_low").alias("_reputation"))
     joined = located.join(known, F.col("judged.host") == F.col("_reputation.host"), "left")
     by_host = F.when(F.col("_reputation.bad_share_low") > limit, F.lit("block")).otherwise(F.lit("allow"))
     verdict = F.struct(

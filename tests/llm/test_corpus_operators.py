@@ -131,6 +131,16 @@ def test_rules_come_before_reputation(spark):
     assert (judged[4]["host"], judged[4]["path"], judged[5]["host"]) == ("z.net", "", "")
 
 
+def test_hosts_without_labels_inherit_the_reputation_above_them(spark):
+    shares = {"a.bad.io": 1, "b.bad.io": 1, "c.bad.io": 1, "fine.io": 0, "good.io": 0, "x.bad.zz": 1, "y.worse.zz": 1, "good.com": 0, "fine.com": 0}
+    outcomes = spark.createDataFrame([(host, bool(bad)) for host, bad in shares.items() for _ in range(400)], "host string, is_bad boolean")
+    urls = {"http://new.bad.io/": "block", "http://new.io/": "allow", "http://new.zz/": "block", "http://new.com/": "allow", "http://new.xy/": "allow"}
+    pages = spark.createDataFrame([(url,) for url in [*urls, *urls]], "url string")
+    judged = judge_urls(pages, host_reputation(outcomes, z=1.0)).collect()
+    assert len(judged) == 2 * len(urls) and {row["url"]: row["judged"]["verdict"] for row in judged} == urls
+    assert all(row["judged"]["bad_share"] is not None for row in judged)
+
+
 def test_sampling_prefers_texts_like_the_good_ones(spark):
     rows = [(i, " ".join(f"good{(i * k) % 50}" for k in range(60)) if i < 80 else "junk " * 60) for i in range(100)] + [(100, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
