@@ -3,7 +3,10 @@
 A block's density is its characters per tag, lowered by what links hold of it.
 The main text lies where the summed density of an element's children is
 highest.  The least density on the way from the page body down to that element
-is the threshold that further parts of the text have to reach.
+is the threshold that further parts of the text have to reach.  Headings,
+paragraphs and the like are too short for that measure, so outside the densest
+element they stay unless links hold half of their text.  So does other text in
+the part of the body that holds the densest element.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ BLOCKS = frozenset(
 UNSEEN = frozenset("head title script style noscript template svg math canvas iframe object select textarea button".split())
 #: Elements that hold the frame of a page, not its article.
 FRAME = frozenset("nav footer aside form menu dialog".split())
+#: Elements that hold running text themselves.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre li dt dd td th caption figcaption summary".split())
 #: Parts of class, id or role names that mark menus, adverts, notices, comments and the like.
 FRAME_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices alert popup "
@@ -152,16 +157,24 @@ def main_text(html: str) -> str:
     while path[-1]:
         path.append(page.parents[path[-1]])
     articles = [i for i in path if page.tags[i] == "article"] or [i for i in path if page.tags[i] == "main"]
+    around: set[int] = set()
     if articles:
         chosen = {articles[-1]}
     else:
         threshold = min(dense[i] for i in path if i or best == 0)
         on_path = set(path)
-        beside = {i for i in range(1, n) if page.parents[i] in on_path and i not in on_path and child_sum[i] and dense[i] >= threshold}
-        chosen = {best} | beside
+        beside = {i for i in range(1, n) if page.parents[i] in on_path and i not in on_path and dense[i] >= threshold}
+        prose = {i for i in range(1, n) if page.tags[i] in PROSE and 2 * own[2][i] < own[0][i]}
+        chosen = {best} | beside | prose
+        around = {i for i in path if i and page.tags[i] != "body"}
     kept = [False] * n
     for i in range(n):
         kept[i] = not frame[i] and (i in chosen or i > 0 and kept[page.parents[i]])
+    for i in range(1, n):
+        if page.parents[i] in around:
+            around.add(i)
+        if i in around and not frame[i] and 2 * page.link_chars[i] < page.chars[i]:
+            kept[i] = True
 
     blocks = ("".join(text for _, block, text in run if kept[block]) for _, run in groupby(page.texts, key=lambda part: part[0]))
     return "\n".join(text for text in (" ".join(block.split()) for block in blocks) if text)

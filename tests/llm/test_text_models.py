@@ -61,3 +61,17 @@ def test_article_without_its_frame(spark):
     assert main_text("<div>" * 3000 + "deep text") == "deep text"
     pages = spark.createDataFrame([(1, html, "old"), (2, None, "old"), (2, None, "old")], "page_id bigint, html string, text string")
     assert sorted(tuple(row) for row in extract_text(pages).collect()) == [(1, expected), (2, ""), (2, "")]
+
+
+def test_text_beside_the_densest_element_stays():
+    long, short = "A long paragraph that goes on and on about its subject. " * 6, "A short paragraph."
+    menu = "<div><ul><li><a href=a>Home</a><li><a href=b>All of our many articles</a></ul></div>"
+    inner = f"<div><p>{long}<p>{long}<p>{long}</div>"
+    flat = f"<body>{menu}<h1>The title</h1><div><p>{long}</p><p>{long}</p></div></body>"
+    assert main_text(flat).split("\n") == ["The title", long.strip(), long.strip()]
+    nested = f"<body>{menu}<div><h1>The title</h1><p>{short}</p><p>{long}</p>{inner}<blockquote>{short}</blockquote><div><h2>More</h2><p>{short}</div></div></body>"
+    assert main_text(nested).split("\n") == ["The title", short, *[long.strip()] * 4, short, "More", short]
+    listed = f"<body>{menu}<div><p>{short}</p><ul><li>{long}<li>{long}<li>{long}</ul><p>{long}</p></div></body>"
+    assert main_text(listed).split("\n") == [short, *[long.strip()] * 4]
+    bare = f"<body>{menu}<div><div>The title</div>{short}{inner}{short}<div>{menu}<div>{short}</div></div></div></body>"
+    assert main_text(bare).split("\n") == ["The title", short, *[long.strip()] * 3, short, short]
