@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,8 +30,9 @@ BLOCKS = frozenset(
 UNSEEN = frozenset("head title script style noscript template svg math canvas iframe object select textarea button".split())
 #: Elements that hold the frame of a page, not its article.
 FRAME = frozenset("nav footer aside form menu dialog".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold running text themselves.
-PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre li dt dd td th caption figcaption summary".split())
+PROSE = HEADINGS | frozenset("p blockquote pre li dt dd td th caption figcaption summary".split())
 #: Parts of class, id or role names that mark menus, adverts, notices, comments and the like.
 FRAME_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices alert popup "
@@ -38,18 +40,49 @@ FRAME_NAMES = frozenset(
     "comments commentlist disqus respond responses related recommended recommendations share sharing social widget toolbar pagination "
     "pager complementary contentinfo search login signup".split()
 )
+#: Words that say nothing of a block's content, as in ``ad-slot`` or ``share-buttons``.
+LAYOUT_NAMES = frozenset(
+    "area bar block bottom box button buttons container content header inline inner item items left link links list main outer page panel post "
+    "posts right section site slot top unit wrap wrapper".split()
+)
 #: Start tags that end an open element, as browsers read them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NAME = re.compile(r"[a-z0-9]+")
 OPEN_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
+def is_frame_name(name: str) -> bool:
+    """Whether a whole class name, id or role names a part of the frame; ``related-work`` does not."""
+    found = {word for word in NAME.findall(name) if not word.isdigit()}
+    return not found.isdisjoint(FRAME_NAMES) and found <= FRAME_NAMES | LAYOUT_NAMES
+
+
+class Named(NamedTuple):
+    """What the names of a block say: whether it is part of the frame inside an article, outside of one, or if it is mostly links."""
+
+    inside: bool = False
+    outside: bool = False
+    if_links: bool = False
+
+
+def read_names(tag: str, attrs: list[tuple[str, str | None]]) -> Named:
+    """Ids count for less than classes and roles, as they are often made from the heading of a section; a heading's own id does not count."""
+    values = {key: (value or "").lower() for key, value in attrs}
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        return Named(True, True, True)
+    kinds = f"{values.get('class', '')} {values.get('role', '')}"
+    own_id = "" if tag in HEADINGS else values.get("id", "")
+    inside = any(is_frame_name(name) for name in kinds.split())
+    by_kind = not FRAME_NAMES.isdisjoint(NAME.findall(kinds))
+    return Named(inside, by_kind or is_frame_name(own_id), by_kind or not FRAME_NAMES.isdisjoint(NAME.findall(own_id)))
+
+
 class PageBlocks(HTMLParser):
     """Block elements of a page in page order, each with its parent, and the texts between their borders."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.named = ["html"], [0], [False]
+        self.tags, self.parents, self.named = ["html"], [0], [Named()]
         self.chars, self.n_tags, self.link_chars, self.link_tags = [0], [1], [0], [0]
         self.texts: list[tuple[int, int, str]] = []  # border number, block, text
         self.open, self.border, self.in_link, self.unseen = [0], 0, False, []
@@ -73,12 +106,10 @@ class PageBlocks(HTMLParser):
             return
         while self.tags[self.open[-1]] == "p" or self.tags[self.open[-1]] in ENDED_BY.get(tag, ()):
             self.open.pop()
-        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
-        hidden = any(key == "hidden" or key == "style" and "display:none" in (value or "").replace(" ", "") for key, value in attrs)
         self.parents.append(self.open[-1])
         self.open.append(len(self.tags))
         self.tags.append(tag)
-        self.named.append(hidden or not FRAME_NAMES.isdisjoint(NAME.findall(names)))
+        self.named.append(read_names(tag, attrs) if attrs else Named())
         for counts, first in ((self.chars, 0), (self.n_tags, 1), (self.link_chars, 0), (self.link_tags, 0)):
             counts.append(first)
         self.border += 1
@@ -132,15 +163,16 @@ def main_text(html: str) -> str:
     for i in range(n - 1, 0, -1):
         for counts in totals:
             counts[page.parents[i]] += counts[i]
-    chars = totals[0]
+    chars, link_chars = totals[0], totals[2]
 
-    # A wrapper named after a frame part it contains still holds most of the text.
-    frame = [page.tags[i] in FRAME or page.named[i] and 2 * chars[i] < chars[0] for i in range(n)]
-    in_article = [False] * n
+    frame, in_article = [False] * n, [False] * n
     for i in range(1, n):
         parent = page.parents[i]
         in_article[i] = in_article[parent] or page.tags[i] in ("article", "main")
-        frame[i] = frame[parent] or frame[i] or page.tags[i] == "header" and not in_article[i]
+        names = page.named[i]
+        named = (names.inside if in_article[i] else names.outside) or names.if_links and 2 * link_chars[i] >= chars[i]
+        # A wrapper named after a frame part it contains still holds most of the text.
+        frame[i] = frame[parent] or page.tags[i] in FRAME or named and 2 * chars[i] < chars[0] or page.tags[i] == "header" and not in_article[i]
 
     own = [[0 if frame[i] else counts[i] for i in range(n)] for counts in (page.chars, page.n_tags, page.link_chars, page.link_tags)]
     for i in range(n - 1, 0, -1):

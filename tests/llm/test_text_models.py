@@ -75,3 +75,19 @@ def test_text_beside_the_densest_element_stays():
     assert main_text(listed).split("\n") == [short, *[long.strip()] * 4]
     bare = f"<body>{menu}<div><div>The title</div>{short}{inner}{short}<div>{menu}<div>{short}</div></div></div></body>"
     assert main_text(bare).split("\n") == ["The title", short, *[long.strip()] * 3, short, short]
+
+
+def test_sections_named_after_their_headings_stay():
+    long = "A long paragraph that goes on and on about its subject. " * 6
+    sections = (
+        "<h2 id='search'>Search</h2><p>How it finds things.</p><section id='social-history'><h2>Social history</h2><p>How people lived.</p></section>"
+        "<section id='comments'><h2>Comments</h2><p>How to write them.</p></section><div class='related-work'><p>What others did.</p></div>"
+    )
+    frame = (
+        "<div class='ad'>Buy this</div><div class='ad-slot-2'>Buy that</div><div class='post social-share'>Tell others</div>"
+        "<div id='related-reading'><a href=a>Another article</a></div><p hidden>Not shown</p>"
+    )
+    expected = [long.strip(), "Search", "How it finds things.", "Social history", "How people lived.", "Comments", "How to write them.", "What others did."]
+    assert main_text(f"<body><article><p>{long}</p>{sections}{frame}</article></body>").split("\n") == expected
+    anchored = "<h2 id='search'>Search</h2><section id='related-work'><p>What others did.</p></section><div id='comments'><p>Nice post!</p></div>"
+    assert main_text(f"<body><div><p>{long}</p><p>{long}</p>{anchored}</div></body>").split("\n")[2:] == ["Search", "What others did."]
