@@ -54,10 +54,16 @@ def log_ratios(docs: DataFrame, good_ids: np.ndarray) -> np.ndarray:
     return np.log(shares[:, 0] / shares[:, 1])
 
 
+def good_share(labels: DataFrame) -> float:
+    """Share of good texts among the ``labels`` (``doc_id``, ``is_good``), repeated rows counted once; 1 where nothing is labelled."""
+    share = labels.distinct().agg(F.avg(F.col("is_good").cast("double"))).first()[0]
+    return 1.0 if share is None else share
+
+
 def resample(
     docs: DataFrame,
     good: DataFrame,
-    share: float = 0.85,
+    share: float = 1.0,
     most_labelled: int = 50_000,
     seed: int = 0,
     doc_id: str = "doc_id",
@@ -67,7 +73,7 @@ def resample(
 
     ``good`` holds the ids of texts labelled good; the target model learns from at
     most ``most_labelled`` of them, chosen by hash.  ``share`` of the rows are kept,
-    and all that tie with the last.  Texts without words have importance 0.
+    and all that tie with the last; ``good_share`` estimates how many are good.  Texts without words have importance 0.
     Equal input gives equal samples; an empty table gives none.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from listinglens.llm.columns import words
 from listinglens.llm.decontamination import find_contained
 from listinglens.llm.html_text import extract_text
-from listinglens.llm.importance import resample
+from listinglens.llm.importance import good_share, resample
 from listinglens.llm.mixing import mix_sources
 from listinglens.llm.ngram_jaccard import group_similar
 from listinglens.llm.quality_rules import apply_rules
@@ -52,9 +52,9 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_good_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents sampled by their likeness to those labelled good and not toxic."""
-    good = read(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
-    return resample(read(spark, folder, "documents"), good)
+    """Documents sampled by their likeness to those labelled good and not toxic, as large a share as these have of the labels."""
+    labels = read(spark, folder, "labels").select("doc_id", F.expr("quality = 1 AND toxic = 0").alias("is_good"))
+    return resample(read(spark, folder, "documents"), labels.where("is_good").select("doc_id"), good_share(labels))
 
 
 def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:

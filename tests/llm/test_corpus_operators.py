@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from listinglens.llm import substring_dedup
+from listinglens.llm import queries, substring_dedup
 from listinglens.llm.components import connected_components
 from listinglens.llm.decontamination import find_contained
 from listinglens.llm.importance import resample
@@ -148,6 +148,16 @@ def test_sampling_prefers_texts_like_the_good_ones(spark):
     assert len(kept & set(range(80))) >= 78 and not kept & set(range(80, 100))
 
 
+@pytest.mark.parametrize("n_good", [10, 30])
+def test_the_sample_is_as_large_as_the_labelled_good_share(spark, scratch, n_good):
+    docs = [(i, " ".join(f"{'good' if i % 40 < n_good else 'bad'}{(i * k) % 50}" for k in range(60))) for i in range(200)]
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, int(i < n_good or i == 39), int(i == 39)) for i in range(40)]
+    spark.createDataFrame([*labels, labels[-1]], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = {row["doc_id"] for row in queries.sample_good_documents(spark, scratch).collect()}
+    assert abs(len(kept) - 200 * n_good / 40) <= 1 and sum(i % 40 < n_good for i in kept) >= 0.95 * len(kept)
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     good = spark.createDataFrame([], "doc_id bigint")
     items = spark.createDataFrame([(0, "x")], "item_id bigint, text string")
