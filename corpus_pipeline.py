@@ -41,8 +41,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_contained(spark.read.parquet(f"{folder}/benchmark.parquet"), docs).select("doc_id").distinct()
+    """Documents that hold no benchmark item; one of under five words, which any text may hold, counts only as a whole document."""
+    leaks = find_contained(spark.read.parquet(f"{folder}/benchmark.parquet"), docs, short_inside=False).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti")
 
 

@@ -95,6 +95,16 @@ def test_items_are_found_inside_longer_texts(spark, docs):
     assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == expected
 
 
+def test_items_of_a_few_words_are_found_inside_longer_texts(spark):
+    texts = ["One two three four five six seven", "two THREE", "three two", "seven", None, "five  six\nseven eight"]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id bigint, text string")
+    items = spark.createDataFrame([(0, "Two three"), (1, "seven"), (2, "five six seven eight"), (3, "even")], "item_id bigint, text string")
+    found = {tuple(row) for row in find_contained(items, docs).collect()}
+    assert found == {(d, i, 1, 1) for d, i in [(0, 0), (0, 1), (1, 0), (3, 1), (5, 1), (5, 2), (6, 0), (6, 1)]}
+    whole = {(row["doc_id"], row["item_id"]) for row in find_contained(items, docs, short_inside=False).collect()}
+    assert whole == {(1, 0), (3, 1), (5, 2)}
+
+
 def test_quality_counts(docs):
     for row in apply_rules(docs).collect():
         w, q = word_list(row["text"]), row["quality"]
