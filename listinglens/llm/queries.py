@@ -1,7 +1,8 @@
 """One function per corpus query, each taking (spark, data folder) and returning a DataFrame.
 
 A data folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
-(page_id, url, html), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality, toxic).
+(page_id, url, html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic) and
+``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglens.llm.best_fit import pack_documents
+from listinglens.llm.centroids import cluster_vectors
 from listinglens.llm.columns import words
 from listinglens.llm.decontamination import find_contained
 from listinglens.llm.html_text import extract_text
@@ -18,6 +21,7 @@ from listinglens.llm.importance import good_share, resample
 from listinglens.llm.mixing import mix_sources
 from listinglens.llm.ngram_jaccard import group_similar
 from listinglens.llm.quality_rules import apply_rules
+from listinglens.llm.source_divergence import compare_sources
 from listinglens.llm.substring_dedup import remove_repeats
 from listinglens.llm.subword_likelihood import score_documents
 from listinglens.llm.token_counts import count_tokens
@@ -102,8 +106,25 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     too_short_or_repetitive = (q["n_words"] < 50) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
     return judged.select(
         "doc_id",
-        *[q[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        *[q[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         too_short_or_repetitive.alias("base_failed"),
         (q["kept"] & ~too_short_or_repetitive).alias("kept"),
-        q["failed"],
+        q["failed"].alias("failed"),
     )
+
+
+def audit_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of every source is from the others of its language, and the terms that mark it."""
+    return compare_sources(read(spark, folder, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, its squared distance, and a digest of the cluster's centroid."""
+    clustered = cluster_vectors(read(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document, or piece of a longer one, stands in packed sequences of 2048 tokens."""
+    return pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json")).drop("ids")
