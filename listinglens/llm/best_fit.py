@@ -32,7 +32,7 @@ from listinglens.llm.word_arrays import pieces
 from listinglens.session import stage
 
 #: Words whose ids a Python worker remembers; the memory is emptied when full.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 #: Tasks whose counts are summed up together when pieces are numbered.
 TASKS_PER_GROUP = 1000
 
