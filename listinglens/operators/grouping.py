@@ -8,7 +8,6 @@ never listing-level data.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,15 +53,8 @@ def extremes(df: DataFrame, label: str, measures: Sequence[str], label_name: str
     stacked = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in measures)
     long = df.selectExpr(f"`{label}` AS {label_name}", f"stack({len(measures)}, {stacked}) AS (measure, value)")
     w = Window.partitionBy("measure")
-    marked = long.withColumn("_max", F.max("value").over(w)).withColumn("_min", F.min("value").over(w))
-    parts: list[DataFrame] = []
-    for kind, ref in (("max", "_max"), ("min", "_min")):
-        parts.append(
-            marked.where(F.col("value") == F.col(ref)).select(
-                "measure", F.lit(kind).alias("kind"), label_name, "value"
-            )
-        )
-    out = reduce(DataFrame.unionByName, parts)
+    ends = F.array(*[F.struct(F.lit(kind).alias("kind"), f("value").over(w).alias("end")) for kind, f in (("max", F.max), ("min", F.min))])
+    out = long.withColumn("_ends", ends).select("*", F.inline("_ends")).where("value = end")
     return out.select(
         F.col("measure").cast("string"),
         F.col("kind").cast("string"),

@@ -23,9 +23,11 @@ from listinglens.operators.outliers import (
     threshold_name,
     trim_outliers,
 )
-from listinglens.operators.quantiles import CONTINUOUS, DISCRETE, discrete_median
-from listinglens.plans import audits, findings, jobs, seasonality as season, time_on_market as tom
+from listinglens.operators.quantiles import CONTINUOUS, DISCRETE
+from listinglens.operators.running import small_value_medians
+from listinglens.plans import audits, codes, findings, inventory, jobs, peers, seasonality as season, segments, survival, time_on_market as tom
 from listinglens.plans.cleaning import CLEAN_COLUMNS, ListingCleaner, attach_advertisement, listing_table
+from listinglens.session import StagingArea, stage
 from listinglens.sources.keys import validate_listing_keys
 from listinglens.sources.tables import ListingTables, distinct_advertisements, table_path
 from listinglens.streaming.reports import SEASONALITY, TIME_ON_MARKET, run_report_stream, single_file_source
@@ -181,8 +183,9 @@ def approx_attribute_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _price_limits(spark: SparkSession, data_dir: str, method: str, exact: bool = True) -> DataFrame:
     t = _tables(spark, data_dir)
-    prices = listing_table(t.flats(), t.advertisement(), ["id", "price_per_sqm"])
-    return _price_limit_row(spark, compute_thresholds(prices, [price_rule(method)], exact=exact), method)
+    with StagingArea(spark, "price-limits") as area:
+        prices = area.stage(listing_table(t.flats(), t.advertisement(), ["price_per_sqm"]), "prices")
+        return _price_limit_row(spark, compute_thresholds(prices, [price_rule(method)], exact=exact), method)
 
 
 def price_limits_cont(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +224,7 @@ def filter_ceiling_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flats strictly inside the interpolated unit-price band; no price, no row."""
     t = _tables(spark, data_dir)
-    prices = listing_table(t.flats(), t.advertisement(), ["id", "price_per_sqm"])
+    prices = stage(listing_table(t.flats(), t.advertisement(), ["id", "price_per_sqm"]), "prices")
     return trim_outliers(prices, [price_rule(CONTINUOUS)])
 
 
@@ -419,15 +422,8 @@ def flats_per_code_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locality_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower medians of rooms, floor, storeys and balconies per locality code."""
-    flats = _tables(spark, data_dir).flats()
-    agg = flats.groupBy("city_id").agg(
-        F.count(F.lit(1)).alias("n_flats"),
-        discrete_median("rooms").cast("int").alias("median_rooms"),
-        discrete_median("floor").cast("int").alias("median_floor"),
-        discrete_median("floors_total").cast("int").alias("median_floors_total"),
-        discrete_median("balcony").cast("int").alias("median_balcony"),
-    )
-    return agg
+    medians = {"median_rooms": "rooms", "median_floor": "floor", "median_floors_total": "floors_total", "median_balcony": "balcony"}
+    return small_value_medians(_tables(spark, data_dir).flats(), "city_id", medians, "n_flats")
 
 
 def approx_locality_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,3 +482,69 @@ def locality_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         with_dense_rank(counts, "n_flats", "city_rank"),
         (("city_id", "string"), ("n_flats", "bigint"), ("city_rank", "bigint")),
     )
+
+
+# Market questions beyond the two reports
+
+
+def market_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published, removed and open listings per region and month."""
+    t = _tables(spark, data_dir)
+    return inventory.market_inventory(t.flats(), t.advertisement())
+
+
+def open_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit price of every open listing against the median of its removed peers."""
+    return peers.open_listing_prices(_cleaner(spark, data_dir, CONTINUOUS).clean(CONTINUOUS))
+
+
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five removed listings most similar to every open one."""
+    return peers.comparable_listings(_cleaner(spark, data_dir, CONTINUOUS).clean(CONTINUOUS))
+
+
+def repair_listing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repaired locality and type codes of every flat; writes the repaired flats and the unknown codes as tables."""
+    return jobs.repair_codes_tables(_tables(spark, data_dir), jobs.output_folder(spark, "repair_listing_codes"))
+
+
+def time_on_market_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of listings still on the market after each number of days, per region."""
+    seen_until = survival.last_publication(_tables(spark, data_dir).advertisement())
+    return survival.time_on_market_curve(_cleaner(spark, data_dir, CONTINUOUS).clean(CONTINUOUS), seen_until)
+
+
+def sale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that every open listing will probably stay on the market."""
+    seen_until = survival.last_publication(_tables(spark, data_dir).advertisement())
+    return survival.sale_forecast(_cleaner(spark, data_dir, CONTINUOUS).clean(CONTINUOUS), seen_until)
+
+
+def time_on_market_by_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time-on-market report split by room count."""
+    return tom.time_on_market_by_rooms(_cleaner(spark, data_dir, CONTINUOUS).clean(CONTINUOUS))
+
+
+def time_on_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per region and duration bucket, with totals, in report order."""
+    return tom.time_on_market_totals(_cleaner(spark, data_dir, CONTINUOUS).clean(CONTINUOUS))
+
+
+def attractive_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each combination of price, size and room count leaves the market, per region."""
+    return segments.attractive_segments(_cleaner(spark, data_dir, CONTINUOUS).clean(CONTINUOUS))
+
+
+def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and means for every combination of fixed dashboard selectors, from a written summary table."""
+    return jobs.dashboard_tables(_tables(spark, data_dir), jobs.output_folder(spark, "dashboard_views"))
+
+
+def seasonal_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit price of each month against the year and against like listings."""
+    return season.seasonal_price_level(_cleaner(spark, data_dir, DISCRETE).clean(DISCRETE))
+
+
+def mean_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means per removal month in double precision against the exact ones."""
+    return season.mean_drift(_cleaner(spark, data_dir, DISCRETE).clean(DISCRETE))

@@ -9,21 +9,21 @@ removal month.
 Plan: one pass over the cleaned listings emits each listing twice, once under
 its publication month and once under its removal month, and a single
 aggregation on (side, month) computes both monthly profiles with map-side
-combining.  The two sides (at most 13 rows each) are then aligned on the month
-number; months present on one side only, and the open listings, drop out of
-that inner join.  Shares and dense ranks are computed over what is left, so
-a window without a partition key sees at most twelve rows.  Labels are added
+combining.  The two sides (at most 13 rows each) are then put next to each other
+by month number; months present on one side only, and the open listings, drop
+out.  Shares and dense ranks are computed over what is left, so a window
+without a partition key sees at most twelve rows.  Labels are added
 last, from the month number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglens.functions.dates import month_number, removal_time
 from listinglens.functions.labels import month_label
-from listinglens.functions.numeric import mean_2dp, mean_whole
+from listinglens.functions.numeric import MEASURE_DECIMAL, mean_2dp, mean_whole
 from listinglens.operators.grouping import cast_columns, with_dense_rank, with_share
 
 LISTING_MONTH_COLUMNS = (
@@ -119,15 +119,6 @@ def monthly_profiles(clean: DataFrame) -> DataFrame:
     )
 
 
-def _side(profiles: DataFrame, side: int, prefix: str, month_name: str) -> DataFrame:
-    return profiles.where(F.col("side") == side).select(
-        F.col("month").alias(month_name),
-        F.col("ads_amount").alias(f"{prefix}_ads_amount"),
-        F.col("avg_price_per_sqm").alias(f"{prefix}_avg_price_per_sqm"),
-        F.col("avg_total_area").alias(f"{prefix}_avg_total_area"),
-    )
-
-
 def publication_month_stats(clean: DataFrame) -> DataFrame:
     """Listings, mean unit price and mean area per publication month."""
     m = with_months(clean)
@@ -165,14 +156,16 @@ def removal_month_counts(clean: DataFrame) -> DataFrame:
 def aligned_months(clean: DataFrame) -> DataFrame:
     """Both monthly profiles side by side, for months present on both sides.
 
-    Keeps the month number for ordering; the join sides hold at most 13 rows
-    each, so the broadcast is bounded by the calendar.
+    The two profiles of a month are rows of one aggregation, so a second one over
+    at most 25 rows puts them next to each other and the listings are read once.
+    Keeps the month number for ordering.
     """
-    profiles = monthly_profiles(clean)
-    pub = _side(profiles, PUBLICATION, "expos", "month")
-    rem = _side(profiles, REMOVAL, "sale", "month")
-    joined = pub.join(F.broadcast(rem), "month", "inner")
-    return joined.withColumn("exposition_month", month_label("month"))
+    measures = ("ads_amount", "avg_price_per_sqm", "avg_total_area")
+    sides = ((PUBLICATION, "expos"), (REMOVAL, "sale"))
+    columns = [F.max(F.when(F.col("side") == side, F.col(m))).alias(f"{prefix}_{m}") for side, prefix in sides for m in measures]
+    joined = monthly_profiles(clean).where("month IS NOT NULL").groupBy("month").agg(*columns)
+    both = F.col("expos_ads_amount").isNotNull() & F.col("sale_ads_amount").isNotNull()
+    return joined.where(both).withColumn("exposition_month", month_label("month"))
 
 
 def join_month_stats(clean: DataFrame) -> DataFrame:
@@ -202,7 +195,12 @@ YEARLY_COLUMNS = (
 )
 
 # Side labels of the per-year view, as in the peak-month finding.
-SIDE_NAMES = (("publication", PUBLICATION), ("removal", REMOVAL))
+SIDE_NAMES = {PUBLICATION: "publication", REMOVAL: "removal"}
+
+
+def side_name(side: str) -> Column:
+    """The label of a side's number."""
+    return F.when(F.col(side) == PUBLICATION, SIDE_NAMES[PUBLICATION]).otherwise(SIDE_NAMES[REMOVAL])
 
 
 def seasonality_by_year(clean: DataFrame) -> DataFrame:
@@ -233,11 +231,73 @@ def seasonality_by_year(clean: DataFrame) -> DataFrame:
         mean_whole("price_per_sqm").alias("avg_price_per_sqm"),
         mean_2dp("total_area").alias("avg_total_area"),
     )
-    side_name = None
-    for name, side_id in SIDE_NAMES:
-        cond = F.col("side_id") == F.lit(side_id)
-        side_name = F.when(cond, F.lit(name)) if side_name is None else side_name.when(cond, F.lit(name))
     out = with_share(agg, "ads_amount", "ads_part", within=["side_id", "year"]).withColumns(
-        {"side": side_name, "month": month_label("month_number")}
+        {"side": side_name("side_id"), "month": month_label("month_number")}
     )
     return cast_columns(out, YEARLY_COLUMNS).orderBy("side", "year", "month_number")
+
+
+LEVEL_COLUMNS = (("side", "string"), ("month", "string"), ("ads_amount", "bigint"), ("raw_level", "double"), ("like_level", "double"))
+#: What listings must share to be compared with each other.
+LIKE = ("side", "city_id", "rooms", "year")
+
+
+def seasonal_price_level(clean: DataFrame) -> DataFrame:
+    """Unit price of each month against the side's mean (``raw_level``) and against like listings (``like_level``).
+
+    A dear month may only have had more flats in dear places.  Like listings share side,
+    locality, room count and calendar year, NULL being a value like any other, so their mean
+    takes that mix out.  Listings are read once and summed up per month and kind; the means
+    then come from these sums, of which a kind has at most twelve.
+    """
+    removed = removal_time("first_day_exposition", "days_exposition")
+    dates = ((PUBLICATION, F.col("first_day_exposition")), (REMOVAL, removed))
+    sides = [F.struct(F.lit(side).alias("side"), F.year(at).alias("year"), month_number(at).alias("month_number")) for side, at in dates]
+    rows = clean.select(F.inline(F.array(*sides)), "city_id", "rooms", F.col("price_per_sqm").cast(MEASURE_DECIMAL).alias("price"))
+    cells = rows.where("month_number IS NOT NULL").groupBy(*LIKE, "month_number").agg(F.sum("price").cast("double").alias("price"), F.count("price").alias("n"))
+    alike, whole_side = Window.partitionBy(*LIKE), Window.partitionBy("side")
+    cells = cells.withColumn("like_price", F.sum("price").over(alike) / F.sum("n").over(alike))
+    months = cells.groupBy("side", "month_number").agg(
+        F.sum("n").alias("ads_amount"), F.sum("price").alias("price"), F.sum(F.col("price") / F.col("like_price")).alias("levels")
+    )
+    side_price = F.sum("price").over(whole_side) / F.sum("ads_amount").over(whole_side)
+    out = months.withColumns({
+        "raw_level": F.col("price") / F.col("ads_amount") / side_price,
+        "like_level": F.col("levels") / F.col("ads_amount"),
+        "month": month_label("month_number"),
+        "side": side_name("side"),
+    })
+    return cast_columns(out, (*LEVEL_COLUMNS, ("month_number", "int"))).orderBy("side", "month_number").drop("month_number")
+
+
+DRIFT_COLUMNS = (
+    ("sale_month", "string"),
+    ("sale_ads_amount", "bigint"),
+    ("exact_price", "double"),
+    ("float_price", "double"),
+    ("price_drift", "double"),
+    ("exact_area", "double"),
+    ("float_area", "double"),
+    ("area_drift", "double"),
+    ("changes_report", "boolean"),
+)
+
+
+def mean_drift(clean: DataFrame) -> DataFrame:
+    """Means per removal month in double precision against the exact ones the reports use.
+
+    Adding n doubles can be off by n * 2**-52 of the result, depending on the order
+    of partitions; ``changes_report`` tells where that would show after rounding.  Both means
+    come from one aggregation.
+    """
+    means = {"price": ("price_per_sqm", 0), "area": ("total_area", 2)}
+    aggregates = [F.count("id").alias("sale_ads_amount")]
+    for name, (source, _) in means.items():
+        aggregates += [F.avg(F.col(source).cast(MEASURE_DECIMAL)).alias(f"exact_{name}"), F.avg(source).cast(MEASURE_DECIMAL).alias(f"float_{name}")]
+    out = with_months(clean).groupBy("month_number_sale").agg(*aggregates).withColumn("sale_month", month_label("month_number_sale"))
+    changes = F.lit(False)
+    for name, (_, scale) in means.items():
+        exact, float_mean = F.col(f"exact_{name}"), F.col(f"float_{name}")
+        out = out.withColumn(f"{name}_drift", float_mean - exact)
+        changes = changes | ~F.round(exact, scale).eqNullSafe(F.round(float_mean, scale))
+    return cast_columns(out.withColumn("changes_report", changes), DRIFT_COLUMNS)
