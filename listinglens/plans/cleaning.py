@@ -40,7 +40,7 @@ from listinglens.operators.outliers import (
     trim_predicate,
 )
 from listinglens.operators.quantiles import CONTINUOUS, DISCRETE
-from listinglens.session import stage
+from listinglens.session import StagingArea
 from listinglens.sources.tables import distinct_advertisements
 
 # Columns of a cleaned listing, in output order.
@@ -120,16 +120,16 @@ class ListingCleaner:
         self.staged = staged
         self.flats = flats
         self.advertisement = advertisement
-        self.listings = stage(table, "listings") if staged else table
+        self.area = StagingArea(flats.sparkSession, "listings")
+        self.listings = self.area.stage(table, "listings") if staged else table
         self.exact = exact
         self.attribute_rules = tuple(attribute_rules)
         self.methods = tuple(methods)
         self._thresholds: dict[str, Any] | None = None
 
     def close(self) -> None:
-        """Release the persisted listing rows, if they were persisted rather than written."""
-        if self.listings.is_cached:
-            self.listings.unpersist()
+        """Delete the staged listing table; do this once the results that read it are written."""
+        self.area.close()
 
     def rules(self, method: str) -> tuple[TrimRule, ...]:
         return self.attribute_rules + (price_rule(method),)
