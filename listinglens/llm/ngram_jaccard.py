@@ -2,23 +2,27 @@
 
 Two sets that are similar enough share a token among the first few of each,
 under any order of all tokens.  Sets that share such a prefix token under the
-first order become candidates.  They must share one under every other order too
-before they are compared token by token.  All orders put frequent tokens last.
-
-Documents with equal sets form a class and are compared once.  Each class is
-first compared with one pivot a turn among those it shares prefix tokens with,
-which joins most near copies.  Of the remaining pairs only those are compared whose
-ends are not connected yet and which the triangle inequality of the Jaccard
-distance leaves possible.
+first order become candidates, and before they are compared token by token they must
+share one under the other order too.  All orders put frequent tokens last.
+
+Each set also has a bitmap, in which every token turns one bit over.  Two bitmaps
+differ in no more bits than the sets differ in tokens, so most pairs that are not similar
+are told from their bitmaps, where they meet.
+
+Documents with equal sets form a class and are compared once.  A group of near copies
+shares many tokens, so pairs within it are not listed.  In each turn, one class per token
+serves as its pivot, and every class is compared with the most similar pivot outside its own
+component.  When such turns find little more, only pairs between different components are left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglens.llm.components import connected_components
@@ -30,8 +34,10 @@ ORDERS = tuple(np.array([0x9FB21C651E98DF25, 0xA24BAED4963EE407], np.uint64))
 #: A token in this share of a piece's sets is counted as a frequent one; so many are kept at most.
 FREQUENT_SHARE = 0.004
 MOST_FREQUENT = 1 << 18
-#: Turns with new pivots go on while this share of their comparisons finds a link; the remaining pairs are compared one by one.
-LEAST_GAIN = 1 / 200
+#: Numbers of 64 bits that make up a set's bitmap.
+BITMAP = [f"bits{i}" for i in range(8)]
+#: Turns with new pivots go on while this share of their comparisons finds a link.
+LEAST_GAIN = 1 / 10
 
 
 class ShingleSets:
@@ -54,6 +60,13 @@ class ShingleSets:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.tokens ^ ODD), dtype=np.uint64)])
         self.ids = mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.sizes.astype(np.uint64)).view(np.int64)
 
+    def bitmaps(self) -> list[np.ndarray]:
+        """One column per number of the bitmaps: each token turns over the bit that its hash names."""
+        size = 64 * len(BITMAP)
+        bits = self.text * size + (mix(self.tokens) % np.uint64(size)).astype(np.int64)
+        odd = np.bincount(bits, minlength=len(self.sizes) * size) % 2
+        return list(np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, len(BITMAP)).T)
+
     def ranked(self, order: np.uint64, frequent: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all tokens, each set's in the sequence of ``order``, and their places in it."""
         keys = mix(self.tokens * order) >> np.uint64(6)
@@ -93,29 +106,24 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
     Documents are linked where their sets of ``size``-word shingles, in lower case,
     have a Jaccard similarity of ``percent`` % or more; ``component_id`` is the least
     id reachable by links.  A shorter text has its whole word sequence as one
-    shingle.  Texts without words, NULL included, are linked with nothing.
+    shingle.  Texts without words, NULL included, are linked with nothing.  An empty table
+    gives an empty result.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     frequent, levels = frequent_tokens(rows, size)
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            sets = ShingleSets(word_arrays(batch.column("text"), lower=True), size)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets.ids), pa.array(sets.sizes)], ["doc_id", "set_id", "n"])
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sets = ShingleSets(word_arrays(batch.column("text"), lower=True), size)
             _, one_each = np.unique(sets.ids, return_index=True)
             ranked, place = sets.ranked(ORDERS[0], frequent, levels)
-            length = sets.sizes - -(-sets.sizes * percent // 100) + 1
+            length = np.where(np.isin(np.arange(len(sets.ids)), one_each), sets.sizes - -(-sets.sizes * percent // 100) + 1, 0)
             prefix = ranked[place < length[sets.text[ranked]]]
-            prefix = prefix[np.isin(sets.text[prefix], one_each)]
-            owner = sets.text[prefix]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sets.tokens[prefix].view(np.int64)), pa.array(sets.ids[owner]), pa.array(sets.sizes[owner])], ["token", "set_id", "n"]
-            )
+            first = np.concatenate([[0], np.cumsum(np.bincount(sets.text[prefix], minlength=len(sets.ids)))])
+            tokens = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(sets.tokens[prefix].view(np.int64)))
+            columns = [batch.column("doc_id"), pa.array(sets.ids), pa.array(sets.sizes), tokens, *map(pa.array, sets.bitmaps())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n", "prefix", *BITMAP])
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -126,81 +134,74 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
             tokens = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(sets.tokens[ranked].view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(sets.ids), tokens], ["set_id", "tokens"])
 
-    members = stage(rows.mapInArrow(identify, f"doc_id {id_type}, set_id bigint, n bigint"), "shingle-sets")
-    with StagingArea(rows.sparkSession, "near-copies") as area:
-        classes = area.stage(members.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("least")), "set-classes")
+    def differing_bits(a: str, b: str) -> Column:
+        return reduce(Column.__add__, [F.bit_count(F.col(f"{a}{bits}").bitwiseXOR(F.col(f"{b}{bits}"))) for bits in BITMAP])
 
-        # Tokens that lie in the prefixes of several classes, each with one of them as its pivot.
-        by_token = rows.select("text").mapInArrow(spread, "token bigint, set_id bigint, n bigint").repartition("token")
-        pivots = by_token.groupBy("token").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot <> last").drop("last")
-        shared = area.stage(by_token.join(pivots, "token").distinct(), "shared-tokens")
+    def may_link(a: str, b: str) -> Column:
+        """Whether sizes and bitmaps leave a link possible between the classes whose columns begin with ``a`` and ``b``."""
+        n, m = F.col(f"{a}n"), F.col(f"{b}n")
+        fits = (100 * n >= percent * m) & (100 * m >= percent * n)
+        return fits & ((100 + percent) * differing_bits(a, b) <= (100 - percent) * (n + m))
 
-        def fits(a: str, b: str) -> Column:
-            return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
+    def second_prefix(tokens: str) -> Column:
+        return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * F.lit(percent) / 100).cast("int") + F.lit(1))
 
-        def prefix(tokens: str) -> Column:
-            return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * F.lit(percent) / 100).cast("int") + F.lit(1))
+    bits = ", ".join(f"{b} bigint" for b in BITMAP)
+    with StagingArea(rows.sparkSession, "near-copies") as area:
+        described = area.stage(rows.mapInArrow(describe, f"doc_id {id_type}, set_id bigint, n bigint, prefix array<bigint>, {bits}"), "described")
+        members = stage(described.select("doc_id", "set_id", "n"), "shingle-sets")
+        classes = described.where("n > 0").groupBy("set_id", "n", *BITMAP).agg(F.min("doc_id").alias("least"))
+        classes = area.stage(classes, "set-classes")
+
+        # Tokens that lie in the prefixes of several classes.
+        by_token = described.select(F.explode("prefix").alias("token"), "set_id").repartition("token").distinct()
+        of_token = Window.partitionBy("token")
+        by_token = by_token.withColumn("is_shared", F.min("set_id").over(of_token) != F.max("set_id").over(of_token))
+        shared = area.stage(by_token.where("is_shared").drop("is_shared").join(classes.drop("least"), "set_id"), "shared-tokens")
 
         def compare(pairs: DataFrame) -> DataFrame:
-            """``pairs`` (``a``, ``b``) that also share a prefix token under the second order, with their similarity."""
+            """The pairs (``a``, ``b``) that share a prefix token under the second order too, and whether they are ``linked``."""
             with StagingArea(rows.sparkSession, "compare") as own:
                 pairs = own.stage(pairs, "pairs")
-                asked = pairs.select("a").union(pairs.select("b")).distinct().join(classes, F.col("a") == F.col("set_id"))
+                asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
                 wanted = rows.join(asked.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
-                sets = own.stage(wanted.select("text").mapInArrow(unfold, "set_id bigint, tokens array<bigint>"), "sets")
+                sets = own.stage(wanted.select("text").mapInArrow(unfold, "set_id bigint, tokens array<bigint>").dropDuplicates(["set_id"]), "sets")
                 left, right = (sets.select(F.col("set_id").alias(end), F.col("tokens").alias(f"{end}_tokens")) for end in ("a", "b"))
-                both = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap(prefix("a_tokens"), prefix("b_tokens")))
+                both = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap(second_prefix("a_tokens"), second_prefix("b_tokens")))
                 common, total = F.size(F.array_intersect("a_tokens", "b_tokens")), F.size("a_tokens") + F.size("b_tokens")
-                similarity = (common / (total - common)).alias("jaccard")
-                return area.stage(both.select("a", "b", similarity, (100 * common >= percent * (total - common)).alias("linked")), "compared")
-
-        def most_shared(votes: DataFrame) -> DataFrame:
-            """Each class with the pivot that it shares most tokens with; ``votes`` has a row per shared token."""
-            best = votes.groupBy("set_id", "pivot").count().groupBy("set_id").agg(F.max(F.struct("count", "pivot")).alias("best"))
-            return best.select(F.col("set_id").alias("a"), F.col("best.pivot").alias("b"))
+                return area.stage(both.select("a", "b", (100 * common >= percent * (total - common)).alias("linked")), "compared")
 
         def place(links: DataFrame) -> DataFrame:
-            """The shared tokens with the component that each class belongs to by ``links``."""
-            joined = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_id")
-            placed = shared.drop("pivot").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-            return area.stage(placed, "placed-tokens")
+            """The tokens shared between components, with the component that each class belongs to by ``links``."""
+            joined = connected_components(links).withColumnRenamed("node", "set_id")
+            placed = shared.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+            placed = placed.withColumn("is_divided", F.min("component").over(of_token) != F.max("component").over(of_token))
+            return area.stage(placed.where("is_divided").drop("is_divided"), "placed-tokens")
 
-        sizes = classes.select(F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"))
-        first = compare(most_shared(shared.where("set_id <> pivot").join(sizes, "pivot").where(fits("n", "pivot_n"))))
-        compared, placed = first, place(first.where("linked"))
-
-        # Another pivot a turn joins most of a large group whose members are not all similar to each other.
+        links, placed = None, shared.withColumn("component", F.col("set_id"))
         turn, is_worth_it = 0, True
         while is_worth_it:
             turn += 1
-            drawn = F.min_by(F.struct("set_id", "n", "component"), F.xxhash64(F.lit(turn), "set_id")).alias("drawn")
-            pivots = placed.groupBy("token").agg(drawn, F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-            pivots = pivots.select("token", F.col("drawn.set_id").alias("pivot"), F.col("drawn.n").alias("pivot_n"), F.col("drawn.component").alias("pivot_component"))
-            tried = compare(most_shared(placed.join(pivots, "token").where((F.col("component") != F.col("pivot_component")) & fits("n", "pivot_n"))))
-            n_tried, n_linked = tried.agg(F.count(F.lit(1)), F.count_if("linked")).first()
-            compared, is_worth_it = compared.union(tried), n_linked > LEAST_GAIN * n_tried
+            pivot = F.min_by(F.struct("set_id", "n", "component", *BITMAP), F.xxhash64(F.lit(turn), "token", "set_id")).alias("pivot")
+            pivots = placed.groupBy("token").agg(pivot).select("token", *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("set_id", "n", "component", *BITMAP)])
+            tried = placed.join(pivots, "token").where((F.col("component") != F.col("pivot_component")) & may_link("", "pivot_"))
+            nearest = F.min_by("pivot_set_id", differing_bits("", "pivot_") / (F.col("n") + F.col("pivot_n"))).alias("b")
+            compared = compare(tried.groupBy(F.col("set_id").alias("a")).agg(nearest))
+            n_tried, n_linked = compared.agg(F.count(F.lit(1)), F.count_if("linked")).first()
+            is_worth_it = n_linked > LEAST_GAIN * n_tried
+            found = compared.where("linked").select("a", "b")
+            links = links.union(found) if links else found
             if n_linked:
-                placed = place(compared.where("linked"))
-
-        judged = first.select(F.col("a").alias("set_id"), F.col("b").alias("compared_with"), "jaccard")
-        placed = placed.join(judged, "set_id", "left")
-        divided = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-        left = placed.join(divided, "token")
-        right = left.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
-        impossible = (F.col("compared_with") == F.col("other_compared_with")) & (100 * F.abs(F.col("jaccard") - F.col("other_jaccard")) > 100 - percent + 1e-6)
-        rest = left.join(right, "token").where((F.col("component") < F.col("other_component")) & fits("n", "other_n") & ~F.coalesce(impossible, F.lit(False)))
-        rest = rest.groupBy(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"), "n", "other_n").count()
-        # One of two prefixes ends first, and its tokens that are not shared are not in the other set at all.
-        beyond = F.greatest(*[F.ceil(F.col(c) * F.lit(percent) / 100) for c in ("n", "other_n")]) - 1
-        rest = rest.where((100 + percent) * (F.col("count") + beyond) >= percent * (F.col("n") + F.col("other_n"))).select("a", "b")
-        done = compared.select("a", "b").union(compared.select("b", "a"))
-        last = compare(rest.join(done, ["a", "b"], "left_anti"))
-
-        links = compared.union(last).where("linked").select("a", "b")
-        ends = [classes.select(F.col("set_id").alias(end), F.col("least").alias(f"least_{end}")) for end in ("a", "b")]
-        edges = links.join(ends[0], "a").join(ends[1], "b").select(F.col("least_a").alias("a"), F.col("least_b").alias("b"))
-        groups = connected_components(edges).select(F.col("node").alias("least"), "component")
-        named = stage(classes.join(groups, "least", "left").select("set_id", F.coalesce("component", "least").alias("component")), "set-groups")
+                placed = place(links)
+
+        others = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
+        rest = placed.join(others, "token").where((F.col("component") < F.col("other_component")) & may_link("", "other_"))
+        last = compare(rest.select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct())
+
+        groups = connected_components(links.union(last.where("linked").select("a", "b"))).withColumnRenamed("node", "set_id")
+        grouped = classes.select("set_id", "least").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+        named = stage(grouped.join(names, "component").select("set_id", "component_id"), "set-groups")
     return members.join(named, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )

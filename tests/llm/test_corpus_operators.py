@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from listinglens.llm import queries, substring_dedup
+from listinglens.llm import ngram_jaccard, queries, substring_dedup
 from listinglens.llm.components import connected_components
 from listinglens.llm.decontamination import find_contained
 from listinglens.llm.importance import resample
@@ -178,3 +179,30 @@ def test_empty_tables_give_empty_results(spark, empty):
         mix_sources(empty, F.lit(1)), judge_urls(pages, reputation), resample(empty, good),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up copies of one text, each with a few words changed; some differ too much to be linked.
+    rng, base, compared = random.Random(4), [f"b{i}" for i in range(120)], []
+    rows = []
+    for i in range(400):
+        changed = set(rng.sample(range(120), rng.choice([1, 1, 2, 2, 3, 6, 8])))
+        rows.append((i, " ".join(f"c{i}x{k}" if k in changed else word for k, word in enumerate(base))))
+    stage = ngram_jaccard.StagingArea.stage
+
+    def counted(area, df, name):
+        table = stage(area, df, name)
+        if name == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(ngram_jaccard.StagingArea, "stage", counted)
+    got = {r["doc_id"]: r["component_id"] for r in group_similar(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)).collect()}
+    sets = [{tuple(text.split()[k : k + 5]) for k in range(116)} for _, text in rows]
+    least = list(range(400))
+    for i, j in itertools.combinations(range(400), 2):
+        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            a, b = sorted((least[i], least[j]))
+            least = [a if x == b else x for x in least]
+    assert got == dict(enumerate(least))
+    assert sum(compared) < 10 * len(rows)
