@@ -8,7 +8,7 @@ step's result as Parquet and reads it back for the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.llm.columns import words
@@ -20,9 +20,14 @@ from listinglens.llm.substring_dedup import remove_repeats
 from listinglens.session import stage
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one, ``row``, so that none clashes with a column that an operator adds."""
+    return F.struct(*docs.columns).alias("row")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return apply_rules(docs).where("quality.kept").select(docs.columns)
+    return apply_rules(docs.select("text", whole_row(docs))).where("quality.kept").select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,9 +39,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that other documents hold too; those with nothing else go."""
-    cut = remove_repeats(docs)
-    text = F.when(F.col("dedup.n_removed") > 0, F.col("dedup.kept")).otherwise(F.col("text"))
-    changed = cut.where("dedup.n_removed < dedup.n_words OR dedup.n_words = 0").withColumn("text", text)
+    cut = remove_repeats(docs.select("doc_id", "text", whole_row(docs.drop("doc_id", "text"))))
+    text = F.when(F.col("dedup.n_removed") > 0, F.col("dedup.kept")).otherwise(F.col("text")).alias("text")
+    changed = cut.where("dedup.n_removed < dedup.n_words OR dedup.n_words = 0").select("doc_id", text, "row.*")
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -47,9 +52,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of the mix, with ``n_words`` and ``taken``, the words it takes of each, repeats counted."""
+    """Documents of the mix, with ``n_words`` and ``taken``, the words it takes of each, repeats counted.
+
+    Earlier columns of these two names are replaced.
+    """
     mixed = mix_sources(docs, F.size(words(F.col("text")))).where("taken > 0")
-    return docs.join(mixed.select("doc_id", F.col("size").alias("n_words"), "taken"), "doc_id")
+    return docs.drop("n_words", "taken").join(mixed.select("doc_id", F.col("size").alias("n_words"), "taken"), "doc_id")
 
 
 STAGES = [
