@@ -34,10 +34,11 @@ ORDERS = tuple(np.array([0x9FB21C651E98DF25, 0xA24BAED4963EE407], np.uint64))
 #: A token in this share of a piece's sets is counted as a frequent one; so many are kept at most.
 FREQUENT_SHARE = 0.004
 MOST_FREQUENT = 1 << 18
-#: Numbers of 64 bits that make up a set's bitmap.
-BITMAP = [f"bits{i}" for i in range(8)]
+#: Numbers of 64 bits that make up a set's bitmap, and how many are left when it is folded to a coarse one.
+BITMAP = [f"bits{i}" for i in range(32)]
+COARSE = 8
 #: Turns with new pivots go on while this share of their comparisons finds a link.
-LEAST_GAIN = 1 / 10
+LEAST_GAIN = 1 / 4
 
 
 class ShingleSets:
@@ -134,14 +135,14 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
             tokens = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(sets.tokens[ranked].view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(sets.ids), tokens], ["set_id", "tokens"])
 
-    def differing_bits(a: str, b: str) -> Column:
-        return reduce(Column.__add__, [F.bit_count(F.col(f"{a}{bits}").bitwiseXOR(F.col(f"{b}{bits}"))) for bits in BITMAP])
+    def differing_bits(a: str, b: str, numbers: int) -> Column:
+        return reduce(Column.__add__, [F.bit_count(F.col(f"{a}{bits}").bitwiseXOR(F.col(f"{b}{bits}"))) for bits in BITMAP[:numbers]])
 
-    def may_link(a: str, b: str) -> Column:
+    def may_link(a: str, b: str, numbers: int) -> Column:
         """Whether sizes and bitmaps leave a link possible between the classes whose columns begin with ``a`` and ``b``."""
         n, m = F.col(f"{a}n"), F.col(f"{b}n")
         fits = (100 * n >= percent * m) & (100 * m >= percent * n)
-        return fits & ((100 + percent) * differing_bits(a, b) <= (100 - percent) * (n + m))
+        return fits & ((100 + percent) * differing_bits(a, b, numbers) <= (100 - percent) * (n + m))
 
     def second_prefix(tokens: str) -> Column:
         return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * F.lit(percent) / 100).cast("int") + F.lit(1))
@@ -153,16 +154,26 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
         classes = described.where("n > 0").groupBy("set_id", "n", *BITMAP).agg(F.min("doc_id").alias("least"))
         classes = area.stage(classes, "set-classes")
 
+        # Halves of a bitmap folded onto each other are the bitmap that half as many bits would give.
+        folded = [reduce(Column.bitwiseXOR, map(F.col, BITMAP[i::COARSE])).alias(BITMAP[i]) for i in range(COARSE)]
+        coarse = area.stage(classes.select("set_id", "n", *folded), "coarse-bitmaps")
+
         # Tokens that lie in the prefixes of several classes.
         by_token = described.select(F.explode("prefix").alias("token"), "set_id").repartition("token").distinct()
         of_token = Window.partitionBy("token")
         by_token = by_token.withColumn("is_shared", F.min("set_id").over(of_token) != F.max("set_id").over(of_token))
-        shared = area.stage(by_token.where("is_shared").drop("is_shared").join(classes.drop("least"), "set_id"), "shared-tokens")
+        shared = area.stage(by_token.where("is_shared").select("token", "set_id"), "shared-tokens")
+
+        def possible(pairs: DataFrame, bitmaps: DataFrame, numbers: int) -> DataFrame:
+            """The pairs that sizes and ``bitmaps`` leave, with the columns of both ends."""
+            for end in ("a", "b"):
+                pairs = pairs.join(bitmaps.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("n", *BITMAP[:numbers])]), end)
+            return pairs.where(may_link("a_", "b_", numbers))
 
         def compare(pairs: DataFrame) -> DataFrame:
             """The pairs (``a``, ``b``) that share a prefix token under the second order too, and whether they are ``linked``."""
             with StagingArea(rows.sparkSession, "compare") as own:
-                pairs = own.stage(pairs, "pairs")
+                pairs = own.stage(possible(pairs, classes, len(BITMAP)).select("a", "b"), "pairs")
                 asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
                 wanted = rows.join(asked.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
                 sets = own.stage(wanted.select("text").mapInArrow(unfold, "set_id bigint, tokens array<bigint>").dropDuplicates(["set_id"]), "sets")
@@ -182,11 +193,12 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
         turn, is_worth_it = 0, True
         while is_worth_it:
             turn += 1
-            pivot = F.min_by(F.struct("set_id", "n", "component", *BITMAP), F.xxhash64(F.lit(turn), "token", "set_id")).alias("pivot")
-            pivots = placed.groupBy("token").agg(pivot).select("token", *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("set_id", "n", "component", *BITMAP)])
-            tried = placed.join(pivots, "token").where((F.col("component") != F.col("pivot_component")) & may_link("", "pivot_"))
-            nearest = F.min_by("pivot_set_id", differing_bits("", "pivot_") / (F.col("n") + F.col("pivot_n"))).alias("b")
-            compared = compare(tried.groupBy(F.col("set_id").alias("a")).agg(nearest))
+            pivot = F.min_by(F.struct("set_id", "component"), F.xxhash64(F.lit(turn), "token", "set_id")).alias("pivot")
+            pivots = placed.groupBy("token").agg(pivot)
+            tried = placed.join(pivots, "token").where(F.col("component") != F.col("pivot.component"))
+            tried = possible(tried.select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b")).distinct(), coarse, COARSE)
+            nearest = F.min_by("b", differing_bits("a_", "b_", COARSE) / (F.col("a_n") + F.col("b_n"))).alias("b")
+            compared = compare(tried.groupBy("a").agg(nearest))
             n_tried, n_linked = compared.agg(F.count(F.lit(1)), F.count_if("linked")).first()
             is_worth_it = n_linked > LEAST_GAIN * n_tried
             found = compared.where("linked").select("a", "b")
@@ -194,8 +206,9 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
             if n_linked:
                 placed = place(links)
 
+        placed = placed.join(coarse, "set_id")
         others = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
-        rest = placed.join(others, "token").where((F.col("component") < F.col("other_component")) & may_link("", "other_"))
+        rest = placed.join(others, "token").where((F.col("component") < F.col("other_component")) & may_link("", "other_", COARSE))
         last = compare(rest.select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct())
 
         groups = connected_components(links.union(last.where("linked").select("a", "b"))).withColumnRenamed("node", "set_id")
