@@ -17,7 +17,7 @@ component.  When such turns find little more, only pairs between different compo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -34,9 +34,8 @@ ORDERS = tuple(np.array([0x9FB21C651E98DF25, 0xA24BAED4963EE407], np.uint64))
 #: A token in this share of a piece's sets is counted as a frequent one; so many are kept at most.
 FREQUENT_SHARE = 0.004
 MOST_FREQUENT = 1 << 18
-#: Numbers of 64 bits that make up a set's bitmap, and how many are left when it is folded to a coarse one.
-BITMAP = [f"bits{i}" for i in range(32)]
-COARSE = 8
+#: Numbers of 64 bits that make up a set's coarse bitmap.
+COARSE = [f"bits{i}" for i in range(8)]
 #: Turns with new pivots go on while this share of their comparisons finds a link.
 LEAST_GAIN = 1 / 4
 
@@ -61,12 +60,12 @@ class ShingleSets:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.tokens ^ ODD), dtype=np.uint64)])
         self.ids = mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.sizes.astype(np.uint64)).view(np.int64)
 
-    def bitmaps(self) -> list[np.ndarray]:
-        """One column per number of the bitmaps: each token turns over the bit that its hash names."""
-        size = 64 * len(BITMAP)
-        bits = self.text * size + (mix(self.tokens) % np.uint64(size)).astype(np.int64)
-        odd = np.bincount(bits, minlength=len(self.sizes) * size) % 2
-        return list(np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, len(BITMAP)).T)
+    def bitmaps(self, sizes: np.ndarray) -> pa.Array:
+        """Lists of 64-bit numbers with ``sizes`` bits per set; each token turns over the bit that its hash names."""
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        bits = first[self.text] + (mix(self.tokens) % sizes[self.text].astype(np.uint64)).astype(np.int64)
+        odd = np.bincount(bits, minlength=first[-1]) % 2
+        return pa.ListArray.from_arrays(pa.array(first // 64, pa.int32()), pa.array(np.packbits(odd.astype(bool)).view(np.int64)))
 
     def ranked(self, order: np.uint64, frequent: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all tokens, each set's in the sequence of ``order``, and their places in it."""
@@ -123,8 +122,12 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
             prefix = ranked[place < length[sets.text[ranked]]]
             first = np.concatenate([[0], np.cumsum(np.bincount(sets.text[prefix], minlength=len(sets.ids)))])
             tokens = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(sets.tokens[prefix].view(np.int64)))
-            columns = [batch.column("doc_id"), pa.array(sets.ids), pa.array(sets.sizes), tokens, *map(pa.array, sets.bitmaps())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n", "prefix", *BITMAP])
+            coarse = sets.bitmaps(np.full(len(sets.ids), 64 * len(COARSE))).flatten().to_numpy().reshape(-1, len(COARSE)).T
+
+            # Two to four bits per token, a power of two, so that bitmaps of different lengths can be folded to the same one.
+            fine = sets.bitmaps(1 << np.maximum(11, np.ceil(np.log2(2 * sets.sizes + 1)).astype(np.int64)))
+            columns = [batch.column("doc_id"), pa.array(sets.ids), pa.array(sets.sizes), tokens, fine, *map(pa.array, coarse)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n", "prefix", "bitmap", *COARSE])
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -135,28 +138,35 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
             tokens = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(sets.tokens[ranked].view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(sets.ids), tokens], ["set_id", "tokens"])
 
-    def differing_bits(a: str, b: str, numbers: int) -> Column:
-        return reduce(Column.__add__, [F.bit_count(F.col(f"{a}{bits}").bitwiseXOR(F.col(f"{b}{bits}"))) for bits in BITMAP[:numbers]])
+    def coarse_difference(a: str, b: str) -> Column:
+        return reduce(Column.__add__, [F.bit_count(F.col(f"{a}{bits}").bitwiseXOR(F.col(f"{b}{bits}"))) for bits in COARSE])
+
+    def fine_difference(a: str, b: str) -> Column:
+        length = F.least(F.size(f"{a}bitmap"), F.size(f"{b}bitmap"))
+
+        def folded(bitmap: Column) -> Column:
+            """Halves folded onto each other are the bitmap that half as many bits would give."""
+            halves = F.slice(bitmap, F.lit(1), length), F.slice(bitmap, length + 1, length)
+            return F.when(F.size(bitmap) == length, bitmap).otherwise(F.zip_with(*halves, Column.bitwiseXOR))
 
-    def may_link(a: str, b: str, numbers: int) -> Column:
+        differing = F.zip_with(folded(F.col(f"{a}bitmap")), folded(F.col(f"{b}bitmap")), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        return F.aggregate(differing, F.lit(0), Column.__add__)
+
+    def may_link(a: str, b: str, difference: Callable[[str, str], Column]) -> Column:
         """Whether sizes and bitmaps leave a link possible between the classes whose columns begin with ``a`` and ``b``."""
         n, m = F.col(f"{a}n"), F.col(f"{b}n")
         fits = (100 * n >= percent * m) & (100 * m >= percent * n)
-        return fits & ((100 + percent) * differing_bits(a, b, numbers) <= (100 - percent) * (n + m))
+        return fits & ((100 + percent) * difference(a, b) <= (100 - percent) * (n + m))
 
     def second_prefix(tokens: str) -> Column:
         return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * F.lit(percent) / 100).cast("int") + F.lit(1))
 
-    bits = ", ".join(f"{b} bigint" for b in BITMAP)
+    bits = ", ".join(f"{b} bigint" for b in COARSE)
     with StagingArea(rows.sparkSession, "near-copies") as area:
-        described = area.stage(rows.mapInArrow(describe, f"doc_id {id_type}, set_id bigint, n bigint, prefix array<bigint>, {bits}"), "described")
+        described = area.stage(rows.mapInArrow(describe, f"doc_id {id_type}, set_id bigint, n bigint, prefix array<bigint>, bitmap array<bigint>, {bits}"), "described")
         members = stage(described.select("doc_id", "set_id", "n"), "shingle-sets")
-        classes = described.where("n > 0").groupBy("set_id", "n", *BITMAP).agg(F.min("doc_id").alias("least"))
-        classes = area.stage(classes, "set-classes")
-
-        # Halves of a bitmap folded onto each other are the bitmap that half as many bits would give.
-        folded = [reduce(Column.bitwiseXOR, map(F.col, BITMAP[i::COARSE])).alias(BITMAP[i]) for i in range(COARSE)]
-        coarse = area.stage(classes.select("set_id", "n", *folded), "coarse-bitmaps")
+        bitmaps = [F.first(c).alias(c) for c in ("n", *COARSE, "bitmap")]
+        classes = area.stage(described.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"), *bitmaps), "set-classes")
 
         # Tokens that lie in the prefixes of several classes.
         by_token = described.select(F.explode("prefix").alias("token"), "set_id").repartition("token").distinct()
@@ -164,16 +174,16 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
         by_token = by_token.withColumn("is_shared", F.min("set_id").over(of_token) != F.max("set_id").over(of_token))
         shared = area.stage(by_token.where("is_shared").select("token", "set_id"), "shared-tokens")
 
-        def possible(pairs: DataFrame, bitmaps: DataFrame, numbers: int) -> DataFrame:
-            """The pairs that sizes and ``bitmaps`` leave, with the columns of both ends."""
+        def possible(pairs: DataFrame, columns: list[str], difference: Callable[[str, str], Column]) -> DataFrame:
+            """The pairs that sizes and bitmaps leave, with these ``columns`` of both ends."""
             for end in ("a", "b"):
-                pairs = pairs.join(bitmaps.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("n", *BITMAP[:numbers])]), end)
-            return pairs.where(may_link("a_", "b_", numbers))
+                pairs = pairs.join(classes.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("n", *columns)]), end)
+            return pairs.where(may_link("a_", "b_", difference))
 
         def compare(pairs: DataFrame) -> DataFrame:
             """The pairs (``a``, ``b``) that share a prefix token under the second order too, and whether they are ``linked``."""
             with StagingArea(rows.sparkSession, "compare") as own:
-                pairs = own.stage(possible(pairs, classes, len(BITMAP)).select("a", "b"), "pairs")
+                pairs = own.stage(possible(pairs, ["bitmap"], fine_difference).select("a", "b"), "pairs")
                 asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
                 wanted = rows.join(asked.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
                 sets = own.stage(wanted.select("text").mapInArrow(unfold, "set_id bigint, tokens array<bigint>").dropDuplicates(["set_id"]), "sets")
@@ -196,8 +206,8 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
             pivot = F.min_by(F.struct("set_id", "component"), F.xxhash64(F.lit(turn), "token", "set_id")).alias("pivot")
             pivots = placed.groupBy("token").agg(pivot)
             tried = placed.join(pivots, "token").where(F.col("component") != F.col("pivot.component"))
-            tried = possible(tried.select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b")).distinct(), coarse, COARSE)
-            nearest = F.min_by("b", differing_bits("a_", "b_", COARSE) / (F.col("a_n") + F.col("b_n"))).alias("b")
+            tried = possible(tried.select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b")).distinct(), COARSE, coarse_difference)
+            nearest = F.min_by("b", coarse_difference("a_", "b_") / (F.col("a_n") + F.col("b_n"))).alias("b")
             compared = compare(tried.groupBy("a").agg(nearest))
             n_tried, n_linked = compared.agg(F.count(F.lit(1)), F.count_if("linked")).first()
             is_worth_it = n_linked > LEAST_GAIN * n_tried
@@ -206,9 +216,9 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
             if n_linked:
                 placed = place(links)
 
-        placed = placed.join(coarse, "set_id")
+        placed = placed.join(classes.select("set_id", "n", *COARSE), "set_id")
         others = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
-        rest = placed.join(others, "token").where((F.col("component") < F.col("other_component")) & may_link("", "other_", COARSE))
+        rest = placed.join(others, "token").where((F.col("component") < F.col("other_component")) & may_link("", "other_", coarse_difference))
         last = compare(rest.select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct())
 
         groups = connected_components(links.union(last.where("linked").select("a", "b"))).withColumnRenamed("node", "set_id")
