@@ -72,9 +72,9 @@ def resample(
     """The sampled documents: ``doc_id``, ``importance`` (log ratio) and ``priority`` (with noise).
 
     ``good`` holds the ids of texts labelled good; the target model learns from at
-    most ``most_labelled`` of them, chosen by hash.  ``share`` of the rows are kept,
-    and all that tie with the last; ``good_share`` estimates how many are good.  Texts without words have importance 0.
-    Equal input gives equal samples; an empty table gives none.
+    most ``most_labelled`` of them, chosen by hash.  ``share`` of the texts with words are
+    kept, and all that tie with the last; ``good_share`` estimates how many are good.  Texts without
+    words, NULL included, are never sampled.  Equal input gives equal samples; an empty table gives none.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     chosen = good.select(F.col(doc_id).cast("long").alias("doc_id")).distinct().orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most_labelled)
@@ -84,10 +84,12 @@ def resample(
         for batch in pieces(batches):
             buckets, text_of = ngram_buckets(word_arrays(batch.column("text"), lower=True))
             sums = np.bincount(text_of, ratios[buckets], minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sums)], ["doc_id", "importance"])
+            has_words = pa.array(np.bincount(text_of, minlength=batch.num_rows) > 0)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").filter(has_words), pa.array(sums).filter(has_words)], ["doc_id", "importance"])
 
     scored = rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, importance double")
     uniform = (F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     scored = stage(scored.withColumn("priority", F.col("importance") - F.log(-F.log(uniform))), "importance")
-    least = exact_quantiles(scored, [Quantile("least", "priority", 1 - share)])["least"]
-    return scored.where(F.col("priority") >= F.lit(least))
+    # From the highest priority down, so that a whole share keeps no text too many.
+    last = exact_quantiles(scored.select((-F.col("priority")).alias("place")), [Quantile("last", "place", share)])["last"]
+    return scored.where(-F.col("priority") <= F.lit(last))

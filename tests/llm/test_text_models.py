@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from listinglens.llm.importance import resample
 from listinglens.llm.html_text import extract_text, main_text
 from listinglens.llm.subword_likelihood import Lattice, score_documents
 from listinglens.llm.token_counts import count_tokens
@@ -91,3 +92,10 @@ def test_sections_named_after_their_headings_stay():
     assert main_text(f"<body><article><p>{long}</p>{sections}{frame}</article></body>").split("\n") == expected
     anchored = "<h2 id='search'>Search</h2><section id='related-work'><p>What others did.</p></section><div id='comments'><p>Nice post!</p></div>"
     assert main_text(f"<body><div><p>{long}</p><p>{long}</p>{anchored}</div></body>").split("\n")[2:] == ["Search", "What others did."]
+
+
+def test_texts_without_words_are_never_sampled(spark):
+    rows = [(i, text) for i, text in enumerate(["good words here", None, "", " \n", "x", "bad bad bad"] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sampled = {row["doc_id"] for row in resample(docs, docs.where("text LIKE 'good%'").select("doc_id")).collect()}
+    assert sampled == {i for i, text in rows if (text or "").strip()}
