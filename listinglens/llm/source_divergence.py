@@ -75,7 +75,7 @@ def hash_tables(terms: DataFrame) -> DataFrame:
             "lang": pa.array([key[0].as_py()], pa.string()), "shard": pa.array([key[1].as_py()], pa.int64()),
             "shards": group.column("shards").slice(0, 1), "numbers": pa.array([table.numbers], pa.list_(pa.int32())),
             "terms": pa.array([table.keys()], pa.list_(pa.binary())),
-        })
+        })
 
     of_lang = terms.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / SHARD_TERMS).alias("shards"))
     sharded = terms.join(of_lang, "lang").withColumn("shard", F.shiftrightunsigned("hash", 32) % F.col("shards"))
@@ -150,7 +150,7 @@ def block_differences(counts: DataFrame, sources: DataFrame) -> DataFrame:
         return pa.table({
             "lang": pa.repeat(sources.column("lang")[0], len(names) ** 2), "source": pa.array(np.repeat(names, len(names)), pa.string()),
             "item": pa.array(names * len(names), pa.string()), "value": np.concatenate(values),
-        })
+        })
 
     keys = ("lang", "shard", "block")
     return counts.groupBy(*keys).cogroup(sources.groupBy(*keys)).applyInArrow(compare, "lang string, source string, item string, value bigint")

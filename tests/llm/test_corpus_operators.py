@@ -37,7 +37,7 @@ def texts():
         base, base, base.replace("w7 ", "other "), base.replace("w60", "changed").upper(), None, "", " \t\n ", "short text", "SHORT text",
         sentence(300, 80) + "\n" + passage, passage + " " + sentence(400, 90), "again " * 90, sentence(600, 40) + " " + sentence(600, 40),
         "é ü " + sentence(0, 119), sentence(9000, 30000), "a|b # $ " * 30, "\x0bfour\x0cwords\rare here", sentence(0, 20),
-    ]
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -177,7 +177,7 @@ def test_empty_tables_give_empty_results(spark, empty):
     results = [
         substring_dedup.remove_repeats(empty), group_similar(empty), find_contained(items, empty), apply_rules(empty),
         mix_sources(empty, F.lit(1)), judge_urls(pages, reputation), resample(empty, good),
-    ]
+    ]
     assert [df.count() for df in results] == [0] * len(results)
 
 

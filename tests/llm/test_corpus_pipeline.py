@@ -23,7 +23,7 @@ def test_all_stages_in_sequence(spark, tmp_path):
     texts = {
         1: prose("a", 12), 2: prose("a", 12), 3: prose("b", 12) + "\n" + item, 4: prose("c", 12) + "\n" + shared,
         5: prose("d", 12) + "\n" + shared, 6: None, 7: "", 8: "# | # | " * 60, 9: prose("e", 12),
-    }
+    }
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, quality string, dedup int, row int, taken string"
     rows = [(i, text, "en", None if i == 9 else "web", len(text or ""), f"q{i}", i, -i, "x") for i, text in texts.items()]
     docs = spark.createDataFrame([*rows, rows[-1]], schema)

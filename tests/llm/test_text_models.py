@@ -17,7 +17,7 @@ from listinglens.llm.token_counts import count_tokens
 TEXTS = [
     None, "", "  ", "The cat's HAT, it'll do", "<|endoftext|> x <|ENDOFTEXT|>", "ΑΣ ΟΔΟΣ", "İstanbul ½ ² ١٢", "日本語 한국어 😀👍🏽", "a\xa0b c\x85d\x1ce", "x" * 5000,
     "é café ẞ", "unhappinesses antidisestablish 1234",
-]
+]
 
 
 def test_token_counts_equal_the_tokenizer(spark):
