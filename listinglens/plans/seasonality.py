@@ -266,7 +266,7 @@ def seasonal_price_level(clean: DataFrame) -> DataFrame:
         "like_level": F.col("levels") / F.col("ads_amount"),
         "month": month_label("month_number"),
         "side": side_name("side"),
-    })
+    })
     return cast_columns(out, (*LEVEL_COLUMNS, ("month_number", "int"))).orderBy("side", "month_number").drop("month_number")
 
 

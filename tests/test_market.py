@@ -79,7 +79,7 @@ def test_inventory_fills_months_and_keeps_its_balance(spark):
         {"id": 0, "first_day_exposition": day("2016-01-31"), "days_exposition": 0.5}, {"id": 1, "first_day_exposition": day("2016-01-31"), "days_exposition": 1.0},
         {"id": 2, "first_day_exposition": day("2016-04-01"), "days_exposition": -1.0}, {"id": 3, "first_day_exposition": None, "days_exposition": 1.0},
         {"id": 4, "first_day_exposition": day("2015-01-01"), "days_exposition": 1.0}, {"id": 5, "first_day_exposition": day("2016-02-10"), "days_exposition": None},
-    ]
+    ]
     got = [tuple(r) for r in market_inventory(flats(spark, homes), ads(spark, [*published, published[0]])).collect()]
     months = [dt.date(2016, m, 1) for m in (1, 2, 3, 4)]
     core = [(2, 1, 1), (0, 1, 0), (0, 0, 0), (1, 1, 0)]
