@@ -3,10 +3,14 @@
 A block's density is its characters per tag, lowered by what links hold of it.
 The main text lies where the summed density of an element's children is
 highest.  The least density on the way from the page body down to that element
-is the threshold that further parts of the text have to reach.  Headings,
+is the threshold that further parts of the text have to reach; where an article
+or main element holds the densest one, the way begins there.  Headings,
 paragraphs and the like are too short for that measure, so outside the densest
 element they stay unless links hold half of their text.  So does other text in
 the part of the body that holds the densest element.
+
+Menus, comments and other parts of the frame are told from their tags and names
+beforehand, so that a long one cannot pass for the article.
 """
 
 from __future__ import annotations
@@ -27,7 +31,9 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose content is never text of the page.
-UNSEEN = frozenset("head title script style noscript template svg math canvas iframe object select textarea button".split())
+UNSEEN = frozenset("head title script style noscript template svg annotation annotation-xml canvas iframe object select textarea button".split())
+#: Elements that a page's head may hold; any other one begins the body.
+IN_HEAD = frozenset("head title meta link base script style noscript template".split())
 #: Elements that hold the frame of a page, not its article.
 FRAME = frozenset("nav footer aside form menu dialog".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -43,8 +49,11 @@ FRAME_NAMES = frozenset(
 #: Words that say nothing of a block's content, as in ``ad-slot`` or ``share-buttons``.
 LAYOUT_NAMES = frozenset(
     "area bar block bottom box button buttons container content header inline inner item items left link links list main outer page panel post "
-    "posts right section site slot top unit wrap wrapper".split()
+    "posts right section site slot top unit wrap wrapper "
+    "author body count entry form reply replies text thread".split()
 )
+#: Those of the names above that mark what readers wrote.
+COMMENT_NAMES = frozenset("comment comments commentlist disqus respond responses".split())
 #: Start tags that end an open element, as browsers read them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NAME = re.compile(r"[a-z0-9]+")
@@ -58,23 +67,31 @@ def is_frame_name(name: str) -> bool:
 
 
 class Named(NamedTuple):
-    """What the names of a block say: whether it is part of the frame inside an article, outside of one, or if it is mostly links."""
+    """What the names of a block say: whether it is part of the frame inside an article, outside of one, or if it is mostly links.
+
+    ``whole`` tells that a whole name says so, not just a word as in ``with-sidebar``, and ``comments`` that it names readers' comments.
+    """
 
     inside: bool = False
     outside: bool = False
     if_links: bool = False
+    whole: bool = False
+    comments: bool = False
 
 
 def read_names(tag: str, attrs: list[tuple[str, str | None]]) -> Named:
     """Ids count for less than classes and roles, as they are often made from the heading of a section; a heading's own id does not count."""
     values = {key: (value or "").lower() for key, value in attrs}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return Named(True, True, True)
+        return Named(True, True, True, True, True)
     kinds = f"{values.get('class', '')} {values.get('role', '')}"
     own_id = "" if tag in HEADINGS else values.get("id", "")
-    inside = any(is_frame_name(name) for name in kinds.split())
+    whole = [name for name in kinds.split() if is_frame_name(name)]
+    whole_id = [own_id] if is_frame_name(own_id) else []
+    of_readers = [name for name in whole + whole_id * (tag != "section") if not COMMENT_NAMES.isdisjoint(NAME.findall(name))]
     by_kind = not FRAME_NAMES.isdisjoint(NAME.findall(kinds))
-    return Named(inside, by_kind or is_frame_name(own_id), by_kind or not FRAME_NAMES.isdisjoint(NAME.findall(own_id)))
+    if_links = by_kind or not FRAME_NAMES.isdisjoint(NAME.findall(own_id))
+    return Named(bool(whole or of_readers), by_kind or bool(whole_id), if_links, bool(whole or whole_id), bool(of_readers))
 
 
 class PageBlocks(HTMLParser):
@@ -90,6 +107,10 @@ class PageBlocks(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.unseen == ["head"] and tag not in IN_HEAD:
+            self.unseen.clear()
+        if tag == "button" and self.tags[self.open[-1]] in PROSE and self.chars[self.open[-1]]:
+            return  # part of a sentence, not a control beside the text
         if tag in UNSEEN:
             self.unseen.append(tag)
         elif tag == "body":
@@ -137,6 +158,8 @@ class PageBlocks(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_data(self, data: str) -> None:
+        if self.unseen == ["head"] and data.strip():
+            self.unseen.clear()
         if self.unseen:
             return
         block = self.open[-1]
@@ -155,6 +178,36 @@ def density(chars: int, tags: int, link_chars: int, link_tags: int, page_links:
     return chars / tags * math.log(chars / max(1, link_chars) * tags / max(1, link_tags)) / math.log(base) if base > 1 else chars / tags
 
 
+def frame_parts(page: PageBlocks, chars: list[int], link_chars: list[int]) -> list[bool]:
+    """Whether each block belongs to the frame of the page; ``chars`` and ``link_chars`` count whole subtrees.
+
+    A wrapper may be named after a frame part that it holds beside the article.
+    It is told by holding the page's first main or article element or, where
+    only a word of its name speaks of a frame, most of the page's text.  Names
+    count no further where all text would go.
+    """
+    n = len(page.tags)
+    first = next((i for tag in ("main", "article") for i in range(n) if page.tags[i] == tag and chars[i]), 0)
+    wrappers = {first}
+    while first:
+        first = page.parents[first]
+        wrappers.add(first)
+
+    def find(trust_names: bool) -> list[bool]:
+        frame, in_article = [False] * n, [False] * n
+        for i in range(1, n):
+            parent, names = page.parents[i], page.named[i]
+            in_article[i] = in_article[parent] or page.tags[i] in ("article", "main")
+            named = (names.inside if in_article[i] else names.outside) or names.if_links and 2 * link_chars[i] >= chars[i]
+            sure = trust_names and page.tags[i] != "body" and (names.comments or names.whole and i not in wrappers)
+            by_name = named and (sure or 2 * chars[i] < chars[0])
+            frame[i] = frame[parent] or page.tags[i] in FRAME or by_name or page.tags[i] == "header" and not in_article[i]
+        return frame
+
+    frame = find(True)
+    return frame if any(page.chars[i] and not frame[i] for i in range(n)) else find(False)
+
+
 def main_text(html: str) -> str:
     """Text blocks of the page's article, joined by line feeds; empty where there is none."""
     page = PageBlocks(html)
@@ -165,15 +218,7 @@ def main_text(html: str) -> str:
             counts[page.parents[i]] += counts[i]
     chars, link_chars = totals[0], totals[2]
 
-    frame, in_article = [False] * n, [False] * n
-    for i in range(1, n):
-        parent = page.parents[i]
-        in_article[i] = in_article[parent] or page.tags[i] in ("article", "main")
-        names = page.named[i]
-        named = (names.inside if in_article[i] else names.outside) or names.if_links and 2 * link_chars[i] >= chars[i]
-        # A wrapper named after a frame part it contains still holds most of the text.
-        frame[i] = frame[parent] or page.tags[i] in FRAME or named and 2 * chars[i] < chars[0] or page.tags[i] == "header" and not in_article[i]
-
+    frame = frame_parts(page, chars, link_chars)
     own = [[0 if frame[i] else counts[i] for i in range(n)] for counts in (page.chars, page.n_tags, page.link_chars, page.link_tags)]
     for i in range(n - 1, 0, -1):
         for counts in own:
@@ -188,17 +233,20 @@ def main_text(html: str) -> str:
     path = [best]
     while path[-1]:
         path.append(page.parents[path[-1]])
-    articles = [i for i in path if page.tags[i] == "article"] or [i for i in path if page.tags[i] == "main"]
-    around: set[int] = set()
+    articles = [k for k, i in enumerate(path) if page.tags[i] == "article"] or [k for k, i in enumerate(path) if page.tags[i] == "main"]
     if articles:
-        chosen = {articles[-1]}
-    else:
-        threshold = min(dense[i] for i in path if i or best == 0)
-        on_path = set(path)
-        beside = {i for i in range(1, n) if page.parents[i] in on_path and i not in on_path and dense[i] >= threshold}
-        prose = {i for i in range(1, n) if page.tags[i] in PROSE and 2 * own[2][i] < own[0][i]}
-        chosen = {best} | beside | prose
-        around = {i for i in path if i and page.tags[i] != "body"}
+        path = path[: articles[-1] + 1]
+    top, on_path = path[-1], set(path)
+    inside = [i == top for i in range(n)]
+    for i in range(1, n):
+        inside[i] = inside[i] or inside[page.parents[i]]
+    threshold = min(dense[i] for i in path if i or best == 0)
+    beside = {i for i in range(1, n) if page.parents[i] in on_path and i not in on_path and dense[i] >= threshold}
+    # In an article, a heading or paragraph is text even where all of it is a link.
+    always = HEADINGS | {"p"} if articles else frozenset()
+    prose = {i for i in range(1, n) if inside[i] and (page.tags[i] in always or page.tags[i] in PROSE and 2 * own[2][i] < own[0][i])}
+    chosen = {best} | beside | prose
+    around = {i for i in path if i and page.tags[i] != "body"}
     kept = [False] * n
     for i in range(n):
         kept[i] = not frame[i] and (i in chosen or i > 0 and kept[page.parents[i]])

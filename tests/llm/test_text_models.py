@@ -94,6 +94,47 @@ def test_sections_named_after_their_headings_stay():
     assert main_text(f"<body><div><p>{long}</p><p>{long}</p>{anchored}</div></body>").split("\n")[2:] == ["Search", "What others did."]
 
 
+def test_readers_comments_go_however_long_they_are():
+    # Made-up comments, longer together than the article.
+    short, comment = "A short article about a small matter.", "I have read this and would like to say a great deal about it. " * 5
+    threads = (
+        "<div class='comments'>{}</div>", "<div id='comments'>{}</div>", "<ol class='comment-list'>{}</ol>", "<section class='comment-thread'>{}</section>",
+        "<div id='comments'><div class='box'>{}</div></div>",
+    )
+    for thread in threads:
+        thread = thread.format(f"<div><p>{comment}</p></div>" * 6)
+        for page in (
+            f"<article><h1>Title</h1><p>{short}</p>{thread}</article>", f"<article><h1>Title</h1><p>{short}</p></article>{thread}",
+            f"<div><h1>Title</h1><p>{short}</p></div>{thread}", f"<div><h1>Title</h1><p>{short}</p>{thread}</div>",
+        ):
+            assert main_text(f"<body>{page}</body>") == f"Title\n{short}", page
+
+
+def test_wrappers_named_after_a_frame_part_keep_the_article():
+    text = "<h1>Title</h1><p>What the article says.</p>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><main>{text}</main><div class='sidebar'><p>Other things</p></div></div><p>Since 1900</p>",
+        f"<div class='sidebar-right'><article>{text}</article></div>", f"<article class='sidebar-right'>{text}</article>",
+        f"<div class='with-sidebar'>{text}</div>", f"<div class='page-header'><div class='search'>{text}</div></div>",
+    ):
+        assert main_text(f"<body class='content-sidebar'>{page}</body>") == "Title\nWhat the article says.", page
+
+
+def test_head_without_an_end_and_formulas():
+    assert main_text("<html><head><title>T</title><meta charset=utf-8><style>p{}</style><h1>Title</h1><p>Text</p>") == "Title\nText"
+    assert main_text("<head><title>T</title>\n Bare text") == "Bare text"
+    formula = "<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation encoding='application/x-tex'>x=1</annotation></math>"
+    assert main_text(f"<article><p>Here {formula} holds; press <button>Go</button> now.</p><button>Share</button></article>") == "Here x=1 holds; press Go now."
+
+
+def test_density_selects_inside_an_article_too():
+    long = "A long paragraph that goes on and on about its subject. " * 6
+    links = "<ul>" + "".join(f"<li><a href={i}>Item {i}</a>" for i in range(9)) + "</ul>"
+    body = f"<h2><a href=#a>Linked heading</a></h2><div><p>{long}</p><p>{long}</p><p>{long}</p></div>"
+    for tag in ("article", "main"):
+        assert main_text(f"<body><{tag}><div>{links}</div>{body}</{tag}></body>").split("\n") == ["Linked heading", *[long.strip()] * 3]
+
+
 def test_texts_without_words_are_never_sampled(spark):
     rows = [(i, text) for i, text in enumerate(["good words here", None, "", " \n", "x", "bad bad bad"] * 3)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
