@@ -20,6 +20,7 @@ import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +98,12 @@ def _range_number(value: Column, low: float, high: float) -> Column:
     )
 
 
+def _integer_range_number(value: Column, low: int, high: int) -> Column:
+    """Like :func:`_range_number`, for integers whose ends may be equal as doubles."""
+    above = (value.cast("decimal(20,0)") - F.lit(Decimal(low))).cast("double")
+    return F.least(F.lit(RANGES), F.floor(above / F.lit(float(high - low)) * RANGES)).cast("int")
+
+
 def _common_type(dtype: T.DataType) -> T.DataType:
     """Types whose values are exact as doubles share one pass; others are counted as they are."""
     exact_as_double = (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType)
@@ -117,7 +124,8 @@ def _narrow(df: DataFrame, intervals: list[_Interval], dtype: T.DataType) -> Non
     entries = []
     for (column, low, high), number in shared.items():
         value = F.col(column)
-        entry = F.struct(F.lit(number).alias("interval"), _range_number(value, float(low), float(high)).alias("range"), value.cast(dtype).alias("value"))
+        number_in = _integer_range_number(value, low, high) if isinstance(dtype, T.LongType) else _range_number(value, float(low), float(high))
+        entry = F.struct(F.lit(number).alias("interval"), number_in.alias("range"), value.cast(dtype).alias("value"))
         inside = value.between(F.lit(low), F.lit(high))
         entries.append(F.when(inside, entry))
     counted = (

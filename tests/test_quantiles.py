@@ -106,3 +106,12 @@ def test_approx_is_within_the_stated_rank_error(spark):
         at_most = sum(1 for x in xs if x <= v)
         assert v in set(xs)
         assert below < r + 0.001 * n and at_most >= r - 0.001 * n
+
+
+def test_large_integers_that_are_equal_as_doubles(spark):
+    values = [2**60 + i % 50 for i in range(120)] + [-(2**63), 2**63 - 1]
+    df = spark.createDataFrame([(v,) for v in values], "x bigint")
+    for rows in (df, df.where("x BETWEEN 1 AND 2000000000000000000")):
+        held = sorted(row["x"] for row in rows.collect())
+        found = exact_quantiles(rows, [Quantile("mid", "x", 0.5), Quantile("top", "x", 0.99)])
+        assert [found["mid"], found["top"]] == [held[discrete_rank(p, len(held)) - 1] for p in (0.5, 0.99)]
