@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglens.llm.components import connected_components
+from listinglens.llm.key_filter import KeyFilter
 from listinglens.llm.word_arrays import ODD, WordArrays, mix, pieces, word_arrays
 from listinglens.session import StagingArea, stage
 
@@ -162,64 +163,78 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
         return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * F.lit(percent) / 100).cast("int") + F.lit(1))
 
     bits = ", ".join(f"{b} bigint" for b in COARSE)
+    of_token = Window.partitionBy("token")
+
+    def with_pivots(tokens: DataFrame, turn: int) -> DataFrame:
+        """Add the class that all classes of a token are compared with in this ``turn``, and its component."""
+        drawn = of_token.orderBy(F.xxhash64(F.lit(turn), "token", "set_id"))
+        return tokens.withColumn("pivot", F.first(F.struct("set_id", "component")).over(drawn))
+
     with StagingArea(rows.sparkSession, "near-copies") as area:
-        described = area.stage(rows.mapInArrow(describe, f"doc_id {id_type}, set_id bigint, n bigint, prefix array<bigint>, bitmap array<bigint>, {bits}"), "described")
-        members = stage(described.select("doc_id", "set_id", "n"), "shingle-sets")
-        bitmaps = [F.first(c).alias(c) for c in ("n", *COARSE, "bitmap")]
-        classes = area.stage(described.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"), *bitmaps), "set-classes")
-
-        # Tokens that lie in the prefixes of several classes.
-        by_token = described.select(F.explode("prefix").alias("token"), "set_id").repartition("token").distinct()
-        of_token = Window.partitionBy("token")
-        by_token = by_token.withColumn("is_shared", F.min("set_id").over(of_token) != F.max("set_id").over(of_token))
-        shared = area.stage(by_token.where("is_shared").select("token", "set_id"), "shared-tokens")
-
-        def possible(pairs: DataFrame, columns: list[str], difference: Callable[[str, str], Column]) -> DataFrame:
-            """The pairs that sizes and bitmaps leave, with these ``columns`` of both ends."""
+        with StagingArea(rows.sparkSession, "near-copies-described") as own:
+            described = own.stage(rows.mapInArrow(describe, f"doc_id {id_type}, set_id bigint, n bigint, prefix array<bigint>, bitmap array<bigint>, {bits}"), "described")
+            members = stage(described.select("doc_id", "set_id", "n"), "shingle-sets")
+            bitmaps = [F.first(c).alias(c) for c in ("n", *COARSE, "bitmap")]
+            classes = area.stage(described.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"), *bitmaps), "set-classes")
+
+            # Tokens that lie in the prefixes of several classes.
+            by_token = described.select(F.explode("prefix").alias("token"), "set_id").repartition("token").distinct()
+            is_shared = F.min("set_id").over(of_token) != F.max("set_id").over(of_token)
+            by_token = by_token.withColumn("is_shared", is_shared).where("is_shared").select("token", "set_id", F.col("set_id").alias("component"))
+            shared = area.stage(with_pivots(by_token, 1).drop("component"), "shared-tokens")
+
+        def possible(pairs: DataFrame, described: DataFrame, columns: list[str], difference: Callable[[str, str], Column]) -> DataFrame:
+            """The pairs that sizes and bitmaps leave, with these ``columns`` of both ends, as ``described``."""
             for end in ("a", "b"):
-                pairs = pairs.join(classes.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("n", *columns)]), end)
+                pairs = pairs.join(described.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("n", *columns)]), end)
             return pairs.where(may_link("a_", "b_", difference))
 
         def compare(pairs: DataFrame) -> DataFrame:
             """The pairs (``a``, ``b``) that share a prefix token under the second order too, and whether they are ``linked``."""
             with StagingArea(rows.sparkSession, "compare") as own:
-                pairs = own.stage(possible(pairs, ["bitmap"], fine_difference).select("a", "b"), "pairs")
-                asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
-                wanted = rows.join(asked.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
-                sets = own.stage(wanted.select("text").mapInArrow(unfold, "set_id bigint, tokens array<bigint>").dropDuplicates(["set_id"]), "sets")
+                pairs = own.stage(pairs.select("a", "b"), "tried")
+                ends = own.stage(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "ends")
+                fine, is_end = classes.select("set_id", "n", "bitmap"), KeyFilter(ends)
+                tried = fine.select("*", is_end.mark("set_id")).mapInArrow(is_end.keep, fine.schema)
+                pairs = own.stage(possible(pairs, tried, ["bitmap"], fine_difference).select("a", "b"), "pairs")
+                asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+                asked = own.stage(classes.select("set_id", "least").join(asked, "set_id", "left_semi").select(F.col("least").alias("doc_id")), "asked")
+                is_asked = KeyFilter(asked)
+                sets = rows.select("text", is_asked.mark("doc_id")).mapInArrow(lambda batches: unfold(is_asked.keep(batches)), "set_id bigint, tokens array<bigint>")
+                sets = sets.dropDuplicates(["set_id"])
                 left, right = (sets.select(F.col("set_id").alias(end), F.col("tokens").alias(f"{end}_tokens")) for end in ("a", "b"))
                 both = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap(second_prefix("a_tokens"), second_prefix("b_tokens")))
                 common, total = F.size(F.array_intersect("a_tokens", "b_tokens")), F.size("a_tokens") + F.size("b_tokens")
                 return area.stage(both.select("a", "b", (100 * common >= percent * (total - common)).alias("linked")), "compared")
 
-        def place(links: DataFrame) -> DataFrame:
-            """The tokens shared between components, with the component that each class belongs to by ``links``."""
+        def place(tokens: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+            """Those ``tokens`` that are shared between components by ``links``, with the component of each class and the pivots of ``turn``."""
             joined = connected_components(links).withColumnRenamed("node", "set_id")
-            placed = shared.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+            placed = tokens.select("token", "set_id").join(joined, "set_id", "left").repartition("token")
+            placed = placed.withColumn("component", F.coalesce("component", "set_id"))
             placed = placed.withColumn("is_divided", F.min("component").over(of_token) != F.max("component").over(of_token))
-            return area.stage(placed.where("is_divided").drop("is_divided"), "placed-tokens")
+            return area.stage(with_pivots(placed.where("is_divided").drop("is_divided"), turn), "placed-tokens")
 
         links, placed = None, shared.withColumn("component", F.col("set_id"))
-        turn, is_worth_it = 0, True
+        turn, is_worth_it = 1, True
         while is_worth_it:
-            turn += 1
-            pivot = F.min_by(F.struct("set_id", "component"), F.xxhash64(F.lit(turn), "token", "set_id")).alias("pivot")
-            pivots = placed.groupBy("token").agg(pivot)
-            tried = placed.join(pivots, "token").where(F.col("component") != F.col("pivot.component"))
-            tried = possible(tried.select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b")).distinct(), COARSE, coarse_difference)
+            tried = placed.where(F.col("component") != F.col("pivot.component"))
+            tried = possible(tried.select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b")).distinct(), classes, COARSE, coarse_difference)
             nearest = F.min_by("b", coarse_difference("a_", "b_") / (F.col("a_n") + F.col("b_n"))).alias("b")
             compared = compare(tried.groupBy("a").agg(nearest))
             n_tried, n_linked = compared.agg(F.count(F.lit(1)), F.count_if("linked")).first()
             is_worth_it = n_linked > LEAST_GAIN * n_tried
             found = compared.where("linked").select("a", "b")
             links = links.union(found) if links else found
+            turn += 1
             if n_linked:
-                placed = place(links)
+                placed = place(placed, links, turn)
 
-        placed = placed.join(classes.select("set_id", "n", *COARSE), "set_id")
-        others = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
-        rest = placed.join(others, "token").where((F.col("component") < F.col("other_component")) & may_link("", "other_", coarse_difference))
-        last = compare(rest.select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct())
+        # Both sides have the same columns, so that they are shuffled once.
+        placed = placed.drop("pivot").join(classes.select("set_id", "n", *COARSE), "set_id")
+        others = F.expr("one.token = other.token AND one.component < other.component")
+        rest = placed.alias("one").join(placed.alias("other"), others).where(may_link("one.", "other.", coarse_difference))
+        last = compare(rest.select(F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct())
 
         groups = connected_components(links.union(last.where("linked").select("a", "b"))).withColumnRenamed("node", "set_id")
         grouped = classes.select("set_id", "least").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -30,3 +30,15 @@ def through_parquet(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 def day(s: str) -> dt.date:
     return dt.date.fromisoformat(s)
+
+
+def below(plan: str, node: str) -> list[str]:
+    """What lies below each line of a printed plan that names ``node``."""
+    lines = plan.splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    found = []
+    for i, line in enumerate(lines):
+        if node in line:
+            end = next((k for k in range(i + 1, len(lines)) if depths[k] <= depths[i]), len(lines))
+            found.append("\n".join(lines[i + 1 : end]))
+    return found
