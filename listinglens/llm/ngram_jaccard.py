@@ -65,8 +65,10 @@ class ShingleSets:
         """Lists of 64-bit numbers with ``sizes`` bits per set; each token turns over the bit that its hash names."""
         first = np.concatenate([[0], np.cumsum(sizes)])
         bits = first[self.text] + (mix(self.tokens) % sizes[self.text].astype(np.uint64)).astype(np.int64)
-        odd = np.bincount(bits, minlength=first[-1]) % 2
-        return pa.ListArray.from_arrays(pa.array(first // 64, pa.int32()), pa.array(np.packbits(odd.astype(bool)).view(np.int64)))
+        odd = np.zeros(first[-1], np.uint8)
+        np.add.at(odd, bits, np.uint8(1))  # a count that wraps stays even or odd
+        odd &= 1
+        return pa.ListArray.from_arrays(pa.array(first // 64, pa.int32()), pa.array(np.packbits(odd).view(np.int64)))
 
     def ranked(self, order: np.uint64, frequent: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all tokens, each set's in the sequence of ``order``, and their places in it."""
@@ -159,6 +161,15 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
         fits = (100 * n >= percent * m) & (100 * m >= percent * n)
         return fits & ((100 + percent) * difference(a, b) <= (100 - percent) * (n + m))
 
+    def least_shared(n: str, m: str) -> Column:
+        """How many tokens the prefixes of two linked sets share at least, by their sizes.
+
+        Linked sets have ``common`` tokens or more in common.  Behind the k-th of these, in either
+        set, lie ``common - k`` more, so it is in both prefixes if these leave out no more tokens than that.
+        """
+        common = F.ceil(F.lit(percent) * (F.col(n) + F.col(m)) / (100 + percent))
+        return F.any_value(common - F.ceil(F.greatest(n, m) * F.lit(percent) / 100) + 1)
+
     def second_prefix(tokens: str) -> Column:
         return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * F.lit(percent) / 100).cast("int") + F.lit(1))
 
@@ -234,7 +245,9 @@ def group_similar(docs: DataFrame, percent: int = 75, size: int = 5, doc_id: str
         placed = placed.drop("pivot").join(classes.select("set_id", "n", *COARSE), "set_id")
         others = F.expr("one.token = other.token AND one.component < other.component")
         rest = placed.alias("one").join(placed.alias("other"), others).where(may_link("one.", "other.", coarse_difference))
-        last = compare(rest.select(F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct())
+        ends = F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b")
+        rest = rest.groupBy(*ends).agg(F.count(F.lit(1)).alias("n_shared"), least_shared("one.n", "other.n").alias("least"))
+        last = compare(rest.where("n_shared >= least"))
 
         groups = connected_components(links.union(last.where("linked").select("a", "b"))).withColumnRenamed("node", "set_id")
         grouped = classes.select("set_id", "least").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

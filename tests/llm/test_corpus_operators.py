@@ -5,8 +5,11 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from listinglens.llm.mixing import mix_sources
 from listinglens.llm.ngram_jaccard import group_similar
 from listinglens.llm.quality_rules import apply_rules
 from listinglens.llm.url_reputation import host_of, host_reputation, judge_urls
+from listinglens.llm.word_arrays import word_arrays
 
 SCHEMA = "doc_id bigint, text string, source string, size int, row string, token string"
 
@@ -206,3 +210,39 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
             least = [a if x == b else x for x in least]
     assert got == dict(enumerate(least))
     assert sum(compared) < 10 * len(rows)
+
+
+def test_long_texts_that_share_only_phrases_are_not_compared(spark, monkeypatch):
+    """Each pair of these made-up texts has one phrase in common, so some pairs share a prefix token, but none enough of them."""
+    n, rng = 36, random.Random(5)
+    phrases = {pair: " ".join(f"p{pair[0]}x{pair[1]}n{k}" for k in range(5)) for pair in itertools.combinations(range(n), 2)}
+    rows = []
+    for i in range(n):
+        parts = [phrase for pair, phrase in phrases.items() if i in pair] + [f"d{i}w{k} d{i}v{k} d{i}u{k}" for k in range(500)]
+        rng.shuffle(parts)
+        rows.append((i, " ".join(parts)))
+    tried, stage = [], ngram_jaccard.StagingArea.stage
+
+    def spy(area, df, name):
+        table = stage(area, df, name)
+        tried.extend([table.count()] if name == "tried" else [])
+        return table
+
+    monkeypatch.setattr(ngram_jaccard.StagingArea, "stage", spy)
+    got = group_similar(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i for i in range(n)}
+    assert tried[0] > 0 and tried[-1] == 0
+
+
+def peak_mb(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_bitmaps_of_many_short_texts_take_little_memory():
+    sets = ngram_jaccard.ShingleSets(word_arrays(pa.array([sentence(i, 8) for i in range(10_000)])), 5)
+    assert peak_mb(lambda: sets.bitmaps(np.full(10_000, 2048))) < 60
