@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from listinglens.session import StagingArea, stage
 RUN = 8
 #: Strings that one bucket holds.
 BUCKET_STRINGS = 20_000
+#: Strings of a bucket that are compared at a time, or all of one minimiser.
+STRINGS_AT_A_TIME = 4_000
 #: Word numbers fit into so many bits beside the leading bits of a hash.
 PLACE_BITS = np.uint64(28)
 OTHER_ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -75,6 +78,16 @@ def signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
+def by_minimiser(strings: pa.Table, at_a_time: int = STRINGS_AT_A_TIME) -> Iterator[pa.Table]:
+    """``strings`` in parts of about ``at_a_time`` rows, with all rows of a minimiser in one part."""
+    strings = strings.sort_by("minimiser")
+    minimiser = strings.column("minimiser").to_numpy()
+    borders = np.append(np.flatnonzero(minimiser[1:] != minimiser[:-1]) + 1, len(minimiser))
+    wanted = np.searchsorted(borders, np.arange(at_a_time, len(minimiser), at_a_time))
+    for start, stop in pairwise(np.unique([0, *borders[wanted], len(minimiser)]).tolist()):
+        yield strings.slice(start, stop - start)
+
+
 def repeated_ranges(docs: DataFrame, window: int, area: StagingArea) -> DataFrame:
     """Ranges of words covered by repeated windows: ``row``, ``first`` and ``after`` (word numbers from 0).
 
@@ -156,7 +169,10 @@ def repeated_ranges(docs: DataFrame, window: int, area: StagingArea) -> DataFram
             }
         )
 
-    ranges = packed.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(count, "row bigint, first bigint, after bigint, one bigint, other bigint")
+    def count_all(strings: pa.Table) -> pa.Table:
+        return pa.concat_tables(map(count, by_minimiser(strings)))
+
+    ranges = packed.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(count_all, "row bigint, first bigint, after bigint, one bigint, other bigint")
     ranges = area.stage(ranges, "repeated-ranges")
     across = ranges.where("one IS NOT NULL")
     twice = across.groupBy("one", "other").count().where("count > 1").drop("count")
@@ -184,11 +200,11 @@ def remove_repeats(docs: DataFrame, window: int = 35, doc_id: str = "doc_id", te
 def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     """Texts without the words in ``ranges``, which are sorted and may overlap."""
     counts, removed, kept = [], [], []
-    for text, cuts in zip(texts.cast(pa.binary()).to_pylist(), ranges.to_pylist(), strict=True):
-        words = (text or b"").split()
+    for text, cuts in zip(texts.cast(pa.binary()), ranges, strict=True):
+        words = (text.as_py() or b"").split()
         counts.append(len(words))
         rest, done = [], 0
-        for span in cuts or ():
+        for span in cuts.as_py() or ():
             rest += words[done : span["first"]]
             done = max(done, span["after"])
         rest += words[done:]

@@ -246,3 +246,9 @@ def peak_mb(work):
 def test_bitmaps_of_many_short_texts_take_little_memory():
     sets = ngram_jaccard.ShingleSets(word_arrays(pa.array([sentence(i, 8) for i in range(10_000)])), 5)
     assert peak_mb(lambda: sets.bitmaps(np.full(10_000, 2048))) < 60
+
+
+def test_strings_of_a_minimiser_stay_together():
+    strings = pa.table({"minimiser": [5, 1, 5, 2, 1, 5, 9], "row": range(7)})
+    parts = [part.column("minimiser").to_pylist() for part in substring_dedup.by_minimiser(strings, 2)]
+    assert parts == [[1, 1], [2, 5, 5, 5], [9]]
