listing_months: find exact percentiles in two passes over the listings

Symptom: For one set of outlier limits, the joined listings were read four times, and the first count of value ranges took more CPU time than any other stage.
Evidence: On 5 million flats, listing_months read 34,773,584 rows and took 495 CPU seconds a GB; one range count alone took 18 task seconds, the join 15.
Fix: The first pass cuts columns into ranges that grow with the values, so it needs no pass for the ends before it and outliers do not widen the ranges; small intervals are then counted value by value, and rows outside them drop out before values are spread.
Effect: at 1 GB of input CPU 854 -> 587 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.64 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4002 -> 2388 s, shuffle 15.25 -> 15.26 GB, spill 0.00 -> 0.00 GB, read 21.24 -> 16.01 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 845 -> 568 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.64 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,17 +1,23 @@
-"""Exact and approximate percentiles of whole columns by repeated range counts.
+"""Exact and approximate percentiles of whole columns by range counts.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one task,
 and ``percentile_approx`` merges one summary per task in one task.  Neither
 suits a nearly unique column of a very large table, such as a unit price.
 
 :func:`exact_quantiles` narrows each percentile down instead.  A pass cuts the
-interval that holds the wanted rank into a few thousand ranges of equal width
-and counts the values of each, with the least and the greatest of them.  The
-running sum of the counts tells which range holds the rank, and that range is
-the next interval.  When its least and greatest value are equal, that is the
-answer.  Every pass is a grouped count that combines map-side, spreads over
-tasks by range, and returns a bounded number of rows, whatever the table's
-size; all percentiles share it.  Values outside the intervals drop out early.
+column into ranges and counts the values of each, with the least and the
+greatest of them.  The running sum of the counts tells which range holds the
+rank, and that range is the interval that the next pass cuts.  When its least
+and greatest value are equal, that is the answer.
+
+The first pass cuts by size, into ranges whose width grows with the values, so
+it needs no look at the column beforehand and a few outliers cannot make its
+ranges wide.  What it leaves is mostly small enough to count value by value in
+the second pass; a larger interval is first cut into ranges of equal width.
+
+Every pass is a grouped count that combines map-side, spreads over tasks by
+range, and returns a bounded number of rows, whatever the table's size; all
+percentiles share it.  Values outside the intervals drop out early.
 """
 
 from __future__ import annotations
@@ -21,9 +27,10 @@ import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,8 +76,10 @@ def interpolate(lo: float, hi: float, weight: float) -> float:
     return lo + weight * (hi - lo)
 
 
-#: Ranges that a pass cuts an interval into.
+#: Ranges that a pass cuts an interval into, and values of an interval that are counted one by one.
 RANGES = 4096
+#: Ranges by size: so many for each factor e, up to this number on either side of zero.
+RANGES_PER_FACTOR, LAST_RANGE = 1024, 32 * 1024
 
 
 @dataclass
@@ -84,6 +93,21 @@ class _Interval:
     below: int
     count: int
 
+    def narrow_to(self, ranges: Sequence[Row]) -> None:
+        """Go on with the range that holds the rank; ``ranges`` are those of this interval, in ascending order."""
+        for row in ranges:
+            if self.below + row["n"] >= self.rank:
+                self.low, self.high, self.count = row["low"], row["high"], row["n"]
+                break
+            self.below += row["n"]
+
+
+def _size_number(value: Column) -> Column:
+    """Number of the range by size that ``value`` lies in; never falls as ``value`` rises.  NaN sorts last."""
+    value = value.cast("double")
+    number = F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_FACTOR)
+    return F.when(F.isnan(value), LAST_RANGE + 1).otherwise(F.greatest(F.lit(-LAST_RANGE), F.least(F.lit(LAST_RANGE), number)))
+
 
 def _range_number(value: Column, low: float, high: float) -> Column:
     """Number of the range that ``value`` lies in; never falls as ``value`` rises.  NaN sorts last."""
@@ -116,51 +140,54 @@ def _python_value(v: Any, dtype: T.DataType) -> Any:
     return int(v) if isinstance(dtype, T.IntegralType) else float(v)
 
 
-def _narrow(df: DataFrame, intervals: list[_Interval], dtype: T.DataType) -> None:
-    """One pass: replace each interval by the range of it that holds its rank."""
-    shared: dict[tuple, int] = {}
-    for i in intervals:
-        shared.setdefault((i.column, i.low, i.high), len(shared))
-    entries = []
-    for (column, low, high), number in shared.items():
-        value = F.col(column)
-        number_in = _integer_range_number(value, low, high) if isinstance(dtype, T.LongType) else _range_number(value, float(low), float(high))
-        entry = F.struct(F.lit(number).alias("interval"), number_in.alias("range"), value.cast(dtype).alias("value"))
-        inside = value.between(F.lit(low), F.lit(high))
-        entries.append(F.when(inside, entry))
-    counted = (
-        df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
-        .groupBy("e.interval", "e.range")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("e.value").alias("low"), F.max("e.value").alias("high"))
-        .collect()
-    )
-    ranges: dict[int, list] = {}
-    for row in sorted(counted, key=lambda row: (row["interval"], row["range"])):
-        ranges.setdefault(row["interval"], []).append(row)
-    for i in intervals:
-        for row in ranges[shared[i.column, i.low, i.high]]:
-            if i.below + row["n"] >= i.rank:
-                i.low, i.high, i.count = row["low"], row["high"], row["n"]
-                break
-            i.below += row["n"]
+def _counted(values: DataFrame, *keys: str) -> dict[int, list[Row]]:
+    """The ranges of each first key in ascending order, each with its number of values, the least and the greatest."""
+    counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    ranges: dict[int, list[Row]] = {}
+    for row in sorted(counts.collect(), key=lambda row: tuple(row[k] for k in keys)):
+        ranges.setdefault(row[keys[0]], []).append(row)
+    return ranges
 
 
-def _values_at(df: DataFrame, ranks: dict[tuple[str, int], int], ends: dict[str, Any], share: float) -> dict[tuple[str, int], Any]:
-    """The value at each (column, rank), or one of the same range once that holds at most ``share`` of the column."""
-    dtypes = {f.name: _common_type(f.dataType) for f in df.schema.fields}
-    found = {key: _Interval(*key, *ends[key[0]], 0, n) for key, n in ranks.items()}
+def _ranges_by_size(df: DataFrame, columns: Sequence[str], dtypes: dict[str, T.DataType]) -> dict[str, list[Row]]:
+    """The first pass: the ranges by size of every column, NULLs left out."""
+    out: dict[str, list[Row]] = {}
+    for dtype in {dtypes[c] for c in columns}:
+        alike = [c for c in columns if dtypes[c] == dtype]
+        values = df.select(F.posexplode(F.array(*[F.col(c).cast(dtype) for c in alike])).alias("column", "value")).where("value IS NOT NULL")
+        ranges = _counted(values.withColumn("range", _size_number(F.col("value"))), "column", "range")
+        out |= {c: ranges.get(i, []) for i, c in enumerate(alike)}
+    return out
 
-    def is_open(key: tuple[str, int]) -> bool:
-        i = found[key]
-        return i.low != i.high and not math.isnan(i.low) and i.count > share * ranks[key]
 
-    while pending := [key for key in found if is_open(key)]:
-        dtype = dtypes[pending[0][0]]
-        _narrow(df, [found[key] for key in pending if dtypes[key[0]] == dtype], dtype)
-    return {key: i.high for key, i in found.items()}
+def _narrow(df: DataFrame, intervals: list[_Interval], dtype: T.DataType, few: int) -> None:
+    """One pass: replace each interval by the range of it that holds its rank.
+
+    In intervals of at most ``few`` doubles, every value is a range of its own.
+    """
+    shared: dict[tuple, int] = {}
+    for i in intervals:
+        shared.setdefault((i.column, i.low, i.high, i.count), len(shared))
+    inside, entries = [], []
+    for (column, low, high, count), number in shared.items():
+        value = F.col(column)
+        if isinstance(dtype, T.LongType):
+            number_in = _integer_range_number(value, low, high)
+        elif isinstance(dtype, T.DoubleType) and count <= few:
+            number_in = value
+        else:
+            number_in = _range_number(value, float(low), float(high))
+        entry = F.struct(F.lit(number).alias("interval"), number_in.cast("double").alias("range"), value.cast(dtype).alias("value"))
+        inside.append(value.between(F.lit(low), F.lit(high)))
+        entries.append(F.when(inside[-1], entry))
+    held = df.where(reduce(Column.__or__, inside)).select(F.inline(F.array(*entries))).where("interval IS NOT NULL")
+    ranges = _counted(held, "interval", "range")
+    for i in intervals:
+        i.narrow_to(ranges[shared[i.column, i.low, i.high, i.count]])
 
 
 def _quantiles(df: DataFrame, quantiles: Sequence[Quantile], share: float) -> dict[str, Any]:
+    """Percentiles, or values of the same range as each once that range holds at most ``share`` of the column."""
     if not quantiles:
         return {}
     dtypes = {f.name: f.dataType for f in df.schema.fields}
@@ -168,9 +195,14 @@ def _quantiles(df: DataFrame, quantiles: Sequence[Quantile], share: float) -> di
     for c in columns:
         if not isinstance(dtypes[c], T.NumericType):
             raise TypeError(f"column {c!r} is not numeric")
-    first = df.agg(*[f(F.col(c)).alias(f"{f.__name__}{i}") for i, c in enumerate(columns) for f in (F.count, F.min, F.max)]).first()
-    counts = {c: first[f"count{i}"] for i, c in enumerate(columns)}
-    ends = {c: (first[f"min{i}"], first[f"max{i}"]) for i, c in enumerate(columns)}
+    common = {c: _common_type(dtypes[c]) for c in columns}
+    if share:
+        # A value that is only near the percentile depends on the cuts: previews keep equal widths from the start.
+        first = df.agg(*[f(F.col(c)).alias(f"{name}{i}") for i, c in enumerate(columns) for name, f in (("n", F.count), ("low", F.min), ("high", F.max))]).first()
+        ranges = {c: [Row(n=first[f"n{i}"], low=first[f"low{i}"], high=first[f"high{i}"])] for i, c in enumerate(columns)}
+    else:
+        ranges = _ranges_by_size(df, columns, common)
+    counts = {c: sum(row["n"] for row in ranges[c]) for c in columns}
 
     def ranks_of(q: Quantile) -> tuple[int, int, float]:
         if q.method == DISCRETE:
@@ -179,14 +211,24 @@ def _quantiles(df: DataFrame, quantiles: Sequence[Quantile], share: float) -> di
         return continuous_position(q.p, counts[q.column])
 
     asked = [q for q in quantiles if counts[q.column]]
-    values = _values_at(df, {(q.column, rank): counts[q.column] for q in asked for rank in ranks_of(q)[:2]}, ends, share)
+    found = {(q.column, rank): _Interval(q.column, rank, None, None, 0, counts[q.column]) for q in asked for rank in ranks_of(q)[:2]}
+    for i in found.values():
+        i.narrow_to(ranges[i.column])
+
+    def is_open(i: _Interval) -> bool:
+        return i.low != i.high and not math.isnan(i.low) and i.count > share * counts[i.column]
+
+    while pending := [i for i in found.values() if is_open(i)]:
+        dtype = common[pending[0].column]
+        _narrow(df, [i for i in pending if common[i.column] == dtype], dtype, 0 if share else RANGES)
+
     out: dict[str, Any] = {q.name: None for q in quantiles}
     for q in asked:
         low, high, weight = ranks_of(q)
         if q.method == DISCRETE:
-            out[q.name] = _python_value(values[q.column, low], dtypes[q.column])
+            out[q.name] = _python_value(found[q.column, low].high, dtypes[q.column])
         else:
-            out[q.name] = interpolate(float(values[q.column, low]), float(values[q.column, high]), weight)
+            out[q.name] = interpolate(float(found[q.column, low].high), float(found[q.column, high].high), weight)
     return out
 
 
@@ -200,7 +242,7 @@ def exact_quantiles(df: DataFrame, quantiles: Sequence[Quantile]) -> dict[str, A
 
 
 def approx_quantiles(df: DataFrame, quantiles: Sequence[Quantile], *, accuracy: int = 10_000) -> dict[str, Any]:
-    """Percentiles of numeric columns within ``1 / accuracy`` of the column's rows, in fewer passes.
+    """Percentiles of numeric columns within ``1 / accuracy`` of the column's rows.
 
     Each discrete value is one present in its column, at the wanted rank or
     above it by at most that share of the rows.

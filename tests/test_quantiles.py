@@ -115,3 +115,31 @@ def test_large_integers_that_are_equal_as_doubles(spark):
         held = sorted(row["x"] for row in rows.collect())
         found = exact_quantiles(rows, [Quantile("mid", "x", 0.5), Quantile("top", "x", 0.99)])
         assert [found["mid"], found["top"]] == [held[discrete_rank(p, len(held)) - 1] for p in (0.5, 0.99)]
+
+
+def test_two_passes_are_enough_despite_outliers(spark, monkeypatch):
+    rng = random.Random(5)
+    values = [rng.lognormvariate(11, 0.6) for _ in range(30_000)] + [1e12, -1e9, 0.0]
+    df = _frame(spark, values, 4)
+    passes, collect = [], type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda frame: passes.append(frame) or collect(frame))
+    got = exact_quantiles(df, SPECS)
+    assert len(passes) == 2
+    for q in SPECS:
+        assert got[q.name] == brute(values, q.p, q.method), q
+
+
+def test_values_beyond_the_ranges_by_size_and_nan(spark):
+    values = [s * 10.0**e for e in range(-320, 309, 7) for s in (-1, 1)] + [0.0, float("inf"), float("-inf")]
+    specs = [Quantile(f"p{i}", "x", i / 20) for i in range(21)]
+    got = exact_quantiles(_frame(spark, values, 3), specs)
+    assert got == {q.name: brute(values, q.p, DISCRETE) for q in specs}
+    with_nan = exact_quantiles(_frame(spark, values + [float("nan")] * len(values), 3), [Quantile("half", "x", 0.5), Quantile("last", "x", 1.0)])
+    assert with_nan["half"] == float("inf") and math.isnan(with_nan["last"])
+
+
+def test_several_columns_with_nulls_and_other_types(spark):
+    rows = [(i % 5 if i % 3 else None, i * 0.5 if i % 4 else None, 2**60 + i, None) for i in range(200)]
+    df = spark.createDataFrame(rows, "a int, b double, c bigint, d double")
+    got = exact_quantiles(df, [Quantile(c, c, 0.3) for c in "abcd"])
+    assert got == {c: brute([row[k] for row in rows], 0.3, DISCRETE) for k, c in enumerate("abcd")}
