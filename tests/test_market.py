@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import ads, day, flats
 from listinglens.operators import running
@@ -111,6 +112,30 @@ def test_open_prices_and_comparable_listings(clean):
     assert set(map(tuple, peers.comparable_listings(clean, k=3).collect())) == chosen
 
 
+def counted_reads(df, column):
+    """``df`` and a counter of the times that a row's ``column`` was computed."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def seen(value):
+        reads.add(1)
+        return value
+
+    return df.withColumn(column, seen(column)), reads
+
+
+def test_open_prices_compute_each_cleaned_listing_once(clean):
+    counted, reads = counted_reads(clean, "price_per_sqm")
+    assert len(peers.open_listing_prices(counted).collect()) == sum(row["days_exposition"] is None for row in listings())
+    assert reads.value == len(list(listings()))
+
+
+def test_open_prices_without_listings_or_peers(clean):
+    assert peers.open_listing_prices(clean.where("id < 0")).collect() == []
+    alone = peers.open_listing_prices(clean.where("days_exposition IS NULL")).collect()
+    assert alone and {(r["n_peers"], r["peer_price"], r["price_ratio"]) for r in alone} == {(0, None, None)}
+
+
 def test_codes_are_repaired_only_where_one_valid_code_looks_alike(spark):
     # Mistyped codes, made up for the test: case, blanks and Cyrillic letters.
     cities = spark.createDataFrame([("6X8I", "a"), ("ABCD", "b"), ("abcd", "c"), ("T1", "d")], "city_id string, city string")
