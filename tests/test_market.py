@@ -196,6 +196,22 @@ def test_segments_add_up_and_compare_with_the_next_wider_ones(clean):
         assert row["beats_wider"] == (all(row["fast_part"] > w["fast_part"] for w in wider) if wider else None)
 
 
+def test_quarters_of_a_region_take_two_passes(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(rng.choice([region({"city_id": c}) for c in ("6X8I", "X")]), rng.choice([None, rng.lognormvariate(11, 0.6), 1e9]), float(rng.randrange(20, 200))) for _ in range(9000)]
+    df = spark.createDataFrame(rows, "region string, price double, area double")
+    passes, collect = [], type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda frame: passes.append(frame) or collect(frame))
+    tiers = segments.quarter_tiers(df, {"price_tier": "price", "area_tier": "area"})
+    assert len(passes) == 2
+    for r in df.withColumns(tiers).dropDuplicates(["region", "price_tier", "area_tier"]).collect():
+        for value, tier in ((1, r["price_tier"]), (2, r["area_tier"])):
+            known = sorted(row[value] for row in rows if row[0] == r["region"] and row[value] is not None)
+            limits = [known[math.ceil(q * len(known) / 4) - 1] for q in (1, 2, 3)]
+            found = r["price"] if value == 1 else r["area"]
+            assert tier == ("4" if found is None else str(1 + sum(found > limit for limit in limits)))
+
+
 def test_the_summary_answers_any_selection(clean):
     cells = selector_cells(clean)
     rows = [row | {"region": region(row)} for row in listings()]
